@@ -1,0 +1,88 @@
+"""Exact best-lineup score for one roster-week (a small per-row helper).
+
+Slots take players of given positions; flex slots take several. Dedicated slots are
+filled with the best players of their position (swapping a better player into a
+dedicated slot never lowers the total). The flex slots then form a small assignment
+problem, solved exactly by dynamic programming over the set of filled flex slots,
+processing one position at a time and trying every subset of the still-open flex
+slots that accept it. Only players with positive points can raise the total, so the
+others are never placed. Work: O(positions * 3^flex_slots).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+# Positions each lineup slot accepts. Dedicated slots accept their own position.
+DEDICATED = ("QB", "RB", "WR", "TE", "K", "DEF", "DL", "LB", "DB")
+FLEX = {
+    "FLEX": ("RB", "WR", "TE"),
+    "WRRB_FLEX": ("RB", "WR"),
+    "REC_FLEX": ("WR", "TE"),
+    "SUPER_FLEX": ("QB", "RB", "WR", "TE"),
+    "IDP_FLEX": ("DL", "LB", "DB"),
+}
+# Slots that are not part of the starting lineup.
+NOT_STARTING = ("BN", "IR", "TAXI")
+
+
+def eligible_positions(slot: str) -> tuple[str, ...]:
+    """Positions a slot accepts (none for unknown slots)."""
+    if slot in DEDICATED:
+        return (slot,)
+    return FLEX.get(slot, ())
+
+
+def best_lineup_cents(slots: Iterable[str], positions: Sequence[str], cents: Sequence[int]) -> int:
+    """Greatest total (in cents) over assignments of distinct players to slots."""
+    slots = [s for s in slots if s is not None and s not in NOT_STARTING]
+    by_position: dict[str, list[int]] = {}
+    for pos, pts in zip(positions, cents):
+        if pos is not None and pts is not None and pts > 0:
+            by_position.setdefault(pos, []).append(int(pts))
+    for pts in by_position.values():
+        pts.sort(reverse=True)
+
+    total = 0
+    flex_sets = []
+    dedicated_count: dict[str, int] = {}
+    for slot in slots:
+        if slot in DEDICATED:
+            dedicated_count[slot] = dedicated_count.get(slot, 0) + 1
+        elif slot in FLEX:
+            flex_sets.append(set(FLEX[slot]))
+    remaining: dict[str, list[int]] = {}
+    for pos, pts in by_position.items():
+        n = dedicated_count.get(pos, 0)
+        total += sum(pts[:n])
+        remaining[pos] = pts[n:]
+
+    k = len(flex_sets)
+    if k == 0:
+        return total
+    full = (1 << k) - 1
+    best = {0: 0}
+    for pos, pts in remaining.items():
+        accepts = 0
+        for i, s in enumerate(flex_sets):
+            if pos in s:
+                accepts |= 1 << i
+        if not accepts or not pts:
+            continue
+        prefix = [0]
+        for p in pts:
+            prefix.append(prefix[-1] + p)
+        nxt = dict(best)
+        for state, value in best.items():
+            free = accepts & ~state & full
+            sub = free
+            while sub:
+                used = bin(sub).count("1")
+                if used <= len(pts):
+                    cand = value + prefix[used]
+                    key = state | sub
+                    if cand > nxt.get(key, -1):
+                        nxt[key] = cand
+                sub = (sub - 1) & free
+        best = nxt
+    return total + max(best.values())
