@@ -417,3 +417,55 @@ def live_scoreboard_stream(spark: SparkSession, d: str) -> DataFrame:
     stream = ingest.read_stream(spark, tables.stream_path(d, "matchups"), DDL["matchups"])
     scoreboard.run_scoreboard(stream, f"{root}/scoreboard/changelog", f"{root}/checkpoints/scoreboard")
     return scoreboard.current_scoreboard(spark, f"{root}/scoreboard/changelog")
+
+
+# ---- incremental ranking and the whole refresh -------------------------------------------
+
+def extend_power_ranks(spark: SparkSession, d: str) -> DataFrame:
+    """Rank only roster-weeks missing from this input's stored power-rank table."""
+    from huddle.plans.incremental import extend_power_ranks as extend
+    path = f"{dataset_root(spark, d)}/tables/power_ranks_incremental"
+    return extend(spark, path, _results(spark, d), _performances(spark, d))
+
+
+def weekly_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """The whole refresh over the feeds landed under ``d``."""
+    from huddle.plans.refresh import BRONZE_FEEDS
+    from huddle.plans.refresh import weekly_refresh as refresh
+    landing = {feed: tables.stream_path(d, feed) for feed in BRONZE_FEEDS}
+    return refresh(spark, landing, f"{dataset_root(spark, d)}/refresh")
+
+
+# ---- ingest ------------------------------------------------------------------------------
+
+def api_requests(spark: SparkSession, d: str, year: int | None = None, week: int | None = None,
+                 lookback_hours: int = 24, limit: int = 25) -> DataFrame:
+    """API calls of the next ingest run, for the season state the league feed shows."""
+    from huddle.sources import api
+    leagues = _feed(spark, d, "leagues")
+    return api.api_requests(leagues, api.season_state(leagues), year, week, lookback_hours, limit)
+
+
+def landing_json_roundtrip(spark: SparkSession, d: str) -> DataFrame:
+    """Write rosters, matchups, members and the catalogue as landing JSON (one file per
+    pull) into a new run folder and read the rosters back with their declared schema."""
+    import uuid
+
+    from huddle.sources import landing
+    root = f"{dataset_root(spark, d)}/landing/{uuid.uuid4().hex}"
+    feeds = {"rosters": "rosters", "matchups": "matchups", "league_users": "users", "players": "players"}
+    for feed, endpoint in feeds.items():
+        landing.write_landing(_feed(spark, d, feed), root, endpoint)
+    columns = spark.createDataFrame([], DDL["rosters"]).columns
+    return landing.read_landing(spark, root, "rosters", DDL["rosters"]).select(*columns)
+
+
+def backfill_player_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    """Catalogue copies for weeks without a pull, appended to the players landing area."""
+    from huddle.operators.backfill import backfill_snapshot
+    from huddle.sources import landing
+    copies = backfill_snapshot(_feed(spark, d, "players"), _feed(spark, d, "matchups"))
+    root = f"{dataset_root(spark, d)}/landing_backfill"
+    stored = copies.checkpoint(eager=True)
+    landing.write_landing(stored, root, "players")
+    return stored
