@@ -15,9 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.config import LEAGUE, LYW, LYWR, WEEK, YEAR
+from huddle.functions import ship_by_value
 from huddle.functions.lineup_solver import NOT_STARTING, best_lineup_cents
 from huddle.operators.pulls import latest_pull
 
+ship_by_value("huddle.functions.lineup_solver", __name__)
+
 
 def lineup_slots(leagues: DataFrame) -> DataFrame:
     """Starting slots of each league-week, from the newest league pull of that week."""
