@@ -41,7 +41,7 @@ def latest_pull(df: DataFrame, group: Sequence[str] = tuple(LYW), ts: str | Sequ
     kept = df.join(newest, on=group + order, how="left_semi")
     if copies_key is not None:
         kept = kept.dropDuplicates(group + order + list(copies_key))
-    return kept
+    return kept.select(*df.columns)
 
 
 def dedupe_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,18 +1,52 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state exactly.
 
-Each ``*.sql`` file beside the code that computes the same thing is read here, keyed by
-the query it checks. The SQL reads the landed feeds as views named after them.
+Each statement lives in a ``.sql`` file beside the code that computes the same thing and
+reads the landed feeds as views named after them. Statements derived from the power
+ranks use ``{power_ranks}`` for that statement as a subquery.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
+BASE = Path(__file__).parent
+PLANS = BASE / "plans" / "sql"
+OPERATORS = BASE / "operators" / "sql"
+
 SQL_FILES = {
-    # query name: path relative to the package
+    "power_ranks": PLANS / "power_ranks.sql",
+    "score_percentiles": PLANS / "score_percentiles.sql",
+    "weekly_power_score": PLANS / "weekly_power_score.sql",
+    "ewma_power_score": PLANS / "ewma_power_score.sql",
+    "power_rank_movement": PLANS / "power_rank_movement.sql",
+    "matchup_outcomes": PLANS / "matchup_outcomes.sql",
+    "roster_points": PLANS / "roster_points.sql",
+    "top_scorers": PLANS / "top_scorers.sql",
+    "missed_starter_points": PLANS / "missed_starter_points.sql",
+    "rank_history": PLANS / "rank_history.sql",
+    "league_week_slice": PLANS / "league_week_slice.sql",
+    "previous_week_rank": PLANS / "previous_week_rank.sql",
+    "score_history": PLANS / "score_history.sql",
+    "distinct_league_weeks": PLANS / "distinct_league_weeks.sql",
+    "latest_pull_per_week": OPERATORS / "latest_pull_per_week.sql",
+    "roster_standings": OPERATORS / "roster_standings.sql",
+    "clean_users": OPERATORS / "clean_users.sql",
+    "draft_board": OPERATORS / "draft_board.sql",
+    "player_profile": OPERATORS / "player_profile.sql",
+    "playoff_placements": OPERATORS / "playoff_placements.sql",
+    "player_trend_summary": OPERATORS / "player_trend_summary.sql",
+    "owner_directory": OPERATORS / "owner_directory.sql",
+    "draft_results": OPERATORS / "draft_results.sql",
 }
 
 
+def sql_for(name: str) -> str:
+    """The statement for ``name`` with the power-ranks subquery filled in."""
+    text = SQL_FILES[name].read_text()
+    if "{power_ranks}" in text:
+        text = text.replace("{power_ranks}", SQL_FILES["power_ranks"].read_text())
+    return text
+
+
 def all_sql() -> dict[str, str]:
-    base = Path(__file__).parent
-    return {name: (base / rel).read_text() for name, rel in SQL_FILES.items()}
+    return {name: sql_for(name) for name in SQL_FILES}

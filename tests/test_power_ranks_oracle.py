@@ -11,7 +11,7 @@ from huddle.plans import power_ranks as gold
 from huddle.sources.tables import read_feed
 from tests.helpers import assert_same_rows, duck
 
-SQL = (Path(gold.__file__).parent / "power_ranks.sql").read_text()
+SQL = (Path(gold.__file__).parent / "sql" / "power_ranks.sql").read_text()
 KEYS = ["_league_id", "_year", "_matchup_week", "roster_id"]
 
 
