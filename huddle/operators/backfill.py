@@ -9,7 +9,7 @@ as its own version).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from huddle.config import TS, WEEK, YEAR
@@ -26,13 +26,13 @@ def backfill_snapshot(players: DataFrame, matchups: DataFrame) -> DataFrame:
     earlier = t.join(p, (F.col(f"t.{YEAR}") == F.col(f"p.{YEAR}")) & (F.col(f"p.{WEEK}") < F.col(f"t.{WEEK}")), "inner")
     source = earlier.groupBy(F.col(f"t.{YEAR}").alias(YEAR), F.col(f"t.{WEEK}").alias("_target")).agg(
         F.max(F.col(f"p.{TS}")).alias("_source_ts"))
-    # New pull times: one second apart, after the newest existing pull.
+    # New pull times after the newest existing pull, offset by season and week in
+    # seconds, so every filled week gets its own.
     newest = players.agg(F.max(TS).alias("_newest")).withColumn("_one", F.lit(1))
-    order = Window.orderBy(YEAR, "_target")
     stamped = (source.withColumn("_one", F.lit(1)).join(newest, on="_one", how="inner")
-               .withColumn("_rn", F.row_number().over(order))
+               .withColumn("_offset", F.col(YEAR) * 100 + F.col("_target"))
                .select(YEAR, "_target", F.col("_source_ts").alias(TS),
-                       F.expr("timestampadd(SECOND, _rn, _newest)").alias("_new_ts")))
+                       F.expr("timestampadd(SECOND, _offset, _newest)").alias("_new_ts")))
     # Copies inside one pull are identical rows; each player is copied once per target.
     source_rows = players.dropDuplicates([YEAR, TS, "player_id"])
     copies = source_rows.join(stamped, on=[YEAR, TS], how="inner")

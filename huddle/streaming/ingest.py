@@ -31,8 +31,13 @@ def run_to_completion(stream: DataFrame, target: str, checkpoint: str,
 
 
 def read_stream(spark: SparkSession, source: str, schema: str, fmt: str = "parquet",
-                max_files: int | None = None, options: dict | None = None) -> DataFrame:
-    """A file stream over ``source`` (a folder or glob) with the declared ``schema``."""
+                max_files: int | None = 1000, options: dict | None = None) -> DataFrame:
+    """A file stream over ``source`` (a folder or glob) with the declared ``schema``.
+
+    At most ``max_files`` new files go into one micro-batch, so a first run over a large
+    backlog proceeds in bounded batches (each committed to the checkpoint) instead of
+    one huge one.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
