@@ -37,6 +37,7 @@ SQL_FILES = {
     "player_trend_summary": OPERATORS / "player_trend_summary.sql",
     "owner_directory": OPERATORS / "owner_directory.sql",
     "draft_results": OPERATORS / "draft_results.sql",
+    "input_requirement_checks": OPERATORS / "input_requirement_checks.sql",
 }
 
 
