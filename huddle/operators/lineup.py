@@ -8,7 +8,7 @@ further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from huddle.config import DEFAULT_WEIGHTS, LYWR
@@ -77,71 +77,98 @@ def swap_candidates(detail: DataFrame) -> DataFrame:
     return pairs.select(*CANDIDATE_COLUMNS[:-1], cost.alias("point_opportunity_cost"))
 
 
-def best_swaps(detail: DataFrame) -> DataFrame:
-    """At most one swap per roster-week and position: the best bench player (most points,
-    then lowest id) against the worst starter (fewest points, then lowest id), kept only
-    if the bench player scored strictly more.
+def roster_week_lineups(rows: DataFrame, bench_weight: float = DEFAULT_WEIGHTS.bench_weight) -> DataFrame:
+    """One row per roster-week of player rows: exact starter and bench totals, strength,
+    and the lineup as a list of (starter flag, position, exact points, id, name).
 
-    This is the per-position maximum and minimum, found with one aggregate instead of a
-    pairwise join. It ignores flex slots and is not an optimal lineup.
+    A roster-week's list holds its rostered players, which league rules bound (a few
+    dozen), so this is a hash aggregate over bounded groups, computed in one pass that
+    feeds totals, swaps and top scorers alike.
     """
-    usable = detail.where(F.col("player_position").isNotNull() & F.col("player_points").isNotNull())
-    pts = exact("player_points")
-    best_bench = F.min(F.when(~F.col("is_starter"), F.struct(
-        (-pts).alias("neg"), F.col("player_id").alias("id"), F.col("player_name").alias("name"),
-        pts.alias("pts"))))
-    worst_starter = F.min(F.when(F.col("is_starter"), F.struct(
-        pts.alias("pts"), F.col("player_id").alias("id"), F.col("player_name").alias("name"))))
-    per_position = usable.groupBy(*ROSTER_WEEK, "player_position").agg(
-        best_bench.alias("b"), worst_starter.alias("s"))
-    return per_position.where(F.col("b.pts") > F.col("s.pts")).select(
-        *ROSTER_WEEK, "player_position",
-        F.col("b.id").alias("bench_player_id"),
-        F.col("b.name").alias("benched_player_name"),
-        F.col("b.pts").alias("bench_dec"),
-        F.col("s.id").alias("starter_player_id"),
-        F.col("s.name").alias("starter_player_name"),
-        F.col("s.pts").alias("starter_dec"),
-        (F.col("b.pts") - F.col("s.pts")).alias("cost_dec"))
+    entry = F.struct(F.col("is_starter").alias("s"), F.col("player_position").alias("pos"),
+                     exact("player_points").alias("pts"), F.col("player_id").alias("id"),
+                     F.col("player_name").alias("name"))
+    agg = rows.groupBy(*ROSTER_WEEK).agg(
+        exact_sum("player_points", F.col("is_starter")).alias("starter_dec"),
+        exact_sum("player_points", ~F.col("is_starter")).alias("bench_dec"),
+        F.collect_list(entry).alias("lineup"))
+    starter = as_double(F.col("starter_dec"))
+    bench = as_double(F.col("bench_dec"))
+    return agg.select(*ROSTER_WEEK, "starter_dec", starter.alias("starter_points"),
+                      bench.alias("bench_points"),
+                      (starter + F.lit(bench_weight) * bench).alias("roster_strength"), "lineup")
+
+
+def lineup_swaps(lineup: Column) -> Column:
+    """Per position, the best bench player (most points, then lowest id) against the
+    worst starter (fewest points, then lowest id), kept if the bench player scored
+    strictly more; ordered by cost descending, then benched player id. Players with an
+    unknown position or score take no part. This is the per-position maximum and
+    minimum, not an optimal lineup (flex slots are ignored)."""
+    usable = F.filter(lineup, lambda p: p["pos"].isNotNull() & p["pts"].isNotNull())
+    positions = F.array_distinct(F.transform(usable, lambda p: p["pos"]))
+
+    def at(pos, starter: bool):
+        side = (lambda p: p["s"]) if starter else (lambda p: ~p["s"])
+        return F.filter(usable, lambda p: (p["pos"] == pos) & F.coalesce(side(p), F.lit(False)))
+
+    def pair(pos):
+        best = F.array_min(F.transform(at(pos, False), lambda p: F.struct(
+            (-p["pts"]).alias("k"), p["id"].alias("id"), p["name"].alias("name"), p["pts"].alias("pts"))))
+        worst = F.array_min(F.transform(at(pos, True), lambda p: F.struct(
+            p["pts"].alias("pts"), p["id"].alias("id"), p["name"].alias("name"))))
+        return F.struct(best.alias("b"), worst.alias("w"))
+
+    pairs = F.filter(F.transform(positions, pair), lambda x: x["b"]["pts"] > x["w"]["pts"])
+    keyed = F.transform(pairs, lambda x: F.struct(
+        (x["w"]["pts"] - x["b"]["pts"]).alias("k1"), x["b"]["id"].alias("k2"),
+        F.struct(x["b"]["name"].alias(SWAP_STRUCT[0]), as_double(x["b"]["pts"]).alias(SWAP_STRUCT[1]),
+                 x["w"]["name"].alias(SWAP_STRUCT[2]), as_double(x["w"]["pts"]).alias(SWAP_STRUCT[3]),
+                 as_double(x["b"]["pts"] - x["w"]["pts"]).alias(SWAP_STRUCT[4])).alias("swap"),
+        (x["b"]["pts"] - x["w"]["pts"]).alias("cost")))
+    return F.sort_array(keyed)
+
+
+def swap_list(swaps: Column) -> Column:
+    """The swap structs of ``lineup_swaps``, NULL when there is none."""
+    return F.when(F.size(swaps) > 0, F.transform(swaps, lambda x: x["swap"]))
+
+
+def swap_cost(swaps: Column) -> Column:
+    """Exact sum of the swaps' costs as a double, NULL when there is none."""
+    total = F.aggregate(swaps, F.lit(0).cast("decimal(18,2)"),
+                        lambda acc, x: (acc + x["cost"]).cast("decimal(18,2)"))
+    return F.when(F.size(swaps) > 0, as_double(total))
+
+
+def lineup_top(lineup: Column, k: int = DEFAULT_WEIGHTS.top_k) -> Column:
+    """The ``k`` best starters (points descending, unknown scores last, then player id)
+    as (name, points) structs; NULL without starters."""
+    starters = F.filter(lineup, lambda p: F.coalesce(p["s"], F.lit(False)))
+    ranked = F.sort_array(F.transform(starters, lambda p: F.struct(
+        p["pts"].isNull().alias("k0"), (-p["pts"]).alias("k1"), p["id"].alias("k2"),
+        F.struct(p["name"].alias("highest_scoring_player_name"),
+                 as_double(p["pts"]).alias("highest_scoring_player_points")).alias("p"))))
+    top = F.transform(F.slice(ranked, 1, k), lambda x: x["p"])
+    return F.when(F.size(starters) > 0, top)
 
 
 def missed_starter_points(detail: DataFrame) -> DataFrame:
     """Per roster-week with at least one swap: the swaps, costliest first (then benched
     player id), and the points they would have added."""
-    swaps = best_swaps(detail)
-    entry = F.struct(
-        (-F.col("cost_dec")).alias("k1"),
-        F.col("bench_player_id").alias("k2"),
-        F.struct(
-            F.col("benched_player_name").alias(SWAP_STRUCT[0]),
-            as_double(F.col("bench_dec")).alias(SWAP_STRUCT[1]),
-            F.col("starter_player_name").alias(SWAP_STRUCT[2]),
-            as_double(F.col("starter_dec")).alias(SWAP_STRUCT[3]),
-            as_double(F.col("cost_dec")).alias(SWAP_STRUCT[4])).alias("swap"))
-    # The list holds one entry per position, so it stays small whatever the data size.
-    per_roster = swaps.groupBy(*ROSTER_WEEK).agg(
-        F.sort_array(F.collect_list(entry)).alias("entries"),
-        F.sum("cost_dec").alias("missed_dec"))
-    return per_roster.select(
-        *LYWR, "matchup_id",
-        F.transform("entries", lambda e: e["swap"]).alias("bench_better_than_starters"),
-        as_double(F.col("missed_dec")).alias("missed_starter_points"))
+    swaps = lineup_swaps(F.col("lineup"))
+    rows = roster_week_lineups(detail).select(*ROSTER_WEEK, swaps.alias("_swaps"))
+    return rows.where(F.size("_swaps") > 0).select(
+        *ROSTER_WEEK, swap_list(F.col("_swaps")).alias("bench_better_than_starters"),
+        swap_cost(F.col("_swaps")).alias("missed_starter_points"))
 
 
 def top_scorers(detail: DataFrame, k: int = DEFAULT_WEIGHTS.top_k) -> DataFrame:
-    """The ``k`` highest-scoring starters of each roster-week as an ordered list
-    (points descending, NULL last, then player id). Bench players never appear."""
-    order = Window.partitionBy(*ROSTER_WEEK).orderBy(
-        F.col("player_points").desc_nulls_last(), F.col("player_id").asc())
-    ranked = detail.where(F.col("is_starter")).withColumn("rn", F.row_number().over(order))
-    top = ranked.where(F.col("rn") <= k)
-    entry = F.struct(F.col("rn"), F.struct(
-        F.col("player_name").alias("highest_scoring_player_name"),
-        F.col("player_points").alias("highest_scoring_player_points")).alias("p"))
-    per_roster = top.groupBy(*ROSTER_WEEK).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return per_roster.select(
-        *LYWR, "matchup_id",
-        F.transform("entries", lambda e: e["p"]).alias("highest_scoring_players"))
+    """The ``k`` highest-scoring starters of each roster-week with at least one starter,
+    as an ordered list. Bench players never appear."""
+    rows = roster_week_lineups(detail).select(*ROSTER_WEEK, lineup_top(F.col("lineup"), k).alias("top"))
+    return rows.where(F.col("top").isNotNull()).select(
+        *ROSTER_WEEK, F.col("top").alias("highest_scoring_players"))
 
 
 def swaps_per_bench_player(candidates: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Plan, designed for many leagues:
 
-1. Player rows (one per player per roster-week) are hash-partitioned once by roster-week.
-   Starter/bench totals, the best bench-for-starter swap per position and the top
-   scorers are all aggregated on that partitioning, so the three branches share one
-   exchange, and their results are joined without another.
+1. Player rows (one per player per roster-week) are aggregated once by roster-week into
+   exact totals and the lineup list; the best bench-for-starter swap per position and the
+   top scorers are read off that list with higher-order functions, so the player rows
+   are shuffled once and read once.
 2. Only then are the roster attributes (owner, team, standings) joined, at roster-week
    grain, which is an order of magnitude smaller than player grain.
 3. The roster-week frame is hash-partitioned by (league, year). Every later window --
@@ -40,13 +40,15 @@ POWER_RANK_COLUMNS = [
 
 
 def lineup_stats(performances: DataFrame, weights: RankingWeights = DEFAULT_WEIGHTS) -> DataFrame:
-    """Per roster-week of player rows: totals, strength, swaps, missed points, top scorers."""
-    rows = performances.repartition(*lineup.ROSTER_WEEK)
-    totals = lineup.lineup_totals(rows, weights.bench_weight)
-    swaps = lineup.missed_starter_points(rows)
-    top = lineup.top_scorers(rows, weights.top_k)
-    return (totals.join(swaps, on=lineup.ROSTER_WEEK, how="left")
-            .join(top, on=lineup.ROSTER_WEEK, how="left"))
+    """Per roster-week of player rows: totals, strength, swaps, missed points and top
+    scorers, all from one aggregation of the roster-week's lineup."""
+    lineups = lineup.roster_week_lineups(performances, weights.bench_weight)
+    swaps = lineup.lineup_swaps(F.col("lineup"))
+    return lineups.select(
+        *lineup.ROSTER_WEEK, "starter_points", "bench_points", "roster_strength",
+        lineup.swap_list(swaps).alias("bench_better_than_starters"),
+        lineup.swap_cost(swaps).alias("missed_starter_points"),
+        lineup.lineup_top(F.col("lineup"), weights.top_k).alias("highest_scoring_players"))
 
 
 def weekly_scores(results: DataFrame, performances: DataFrame,
