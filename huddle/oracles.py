@@ -2,7 +2,7 @@
 
 Each statement lives in a ``.sql`` file beside the code that computes the same thing and
 reads the landed feeds as views named after them. Statements derived from the power
-ranks use ``{power_ranks}`` for that statement as a subquery.
+ranks or on other statements name them as ``{name}``, filled in as subqueries.
 """
 
 from __future__ import annotations
@@ -38,14 +38,30 @@ SQL_FILES = {
     "owner_directory": OPERATORS / "owner_directory.sql",
     "draft_results": OPERATORS / "draft_results.sql",
     "input_requirement_checks": OPERATORS / "input_requirement_checks.sql",
+    "roster_results": OPERATORS / "roster_results.sql",
+    "player_performances": OPERATORS / "player_performances.sql",
+    "lineup_detail": OPERATORS / "lineup_detail.sql",
+    "lineup_swap_candidates": OPERATORS / "lineup_swap_candidates.sql",
+    "swaps_per_bench_player": OPERATORS / "swaps_per_bench_player.sql",
+    "benched_leaders": OPERATORS / "benched_leaders.sql",
+    "depth_rank": OPERATORS / "depth_rank.sql",
+    "lineup_split": OPERATORS / "lineup_split.sql",
+    "position_percentile": OPERATORS / "position_percentile.sql",
+    "roster_points_outer": OPERATORS / "roster_points_outer.sql",
+    "opponent_scores": PLANS / "opponent_scores.sql",
+    "decayed_score_sum": PLANS / "decayed_score_sum.sql",
+    "prior_ewma": PLANS / "prior_ewma.sql",
 }
 
 
 def sql_for(name: str) -> str:
-    """The statement for ``name`` with the power-ranks subquery filled in."""
+    """The statement for ``name`` with the statements it builds on (written ``{name}``)
+    filled in as subqueries."""
     text = SQL_FILES[name].read_text()
-    if "{power_ranks}" in text:
-        text = text.replace("{power_ranks}", SQL_FILES["power_ranks"].read_text())
+    for other in SQL_FILES:
+        token = "{" + other + "}"
+        if token in text:
+            text = text.replace(token, sql_for(other))
     return text
 
 

@@ -147,3 +147,11 @@ def unprocessed_weeks(scored: DataFrame, stored: DataFrame | None) -> DataFrame:
 def distinct_league_weeks(matchups: DataFrame) -> DataFrame:
     """Distinct league-weeks of a feed with the number of distinct pulls of each."""
     return matchups.groupBy(LEAGUE, YEAR, WEEK).agg(F.countDistinct("_ingested_ts").alias("pulls"))
+
+
+def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a table in a repeatable order (``order_by``, by default
+    every sortable column), for a quick look at a table."""
+    keys = order_by or [f.name for f in df.schema.fields
+                        if f.dataType.typeName() not in ("map", "array", "struct")]
+    return df.orderBy(*keys).limit(n)
