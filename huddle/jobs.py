@@ -398,8 +398,6 @@ def draft_pick_facts(spark: SparkSession, d: str) -> DataFrame:
     return _silver(spark, d, "draft_picks", "draft_pick_facts", flatten.draft_pick_facts)
 
 
-PLAYERS_DIM_COLUMNS = None
-
 
 def players_dim_incremental(spark: SparkSession, d: str) -> DataFrame:
     """Player history kept current by a stream over the catalogue feed."""

@@ -51,6 +51,14 @@ SQL_FILES = {
     "opponent_scores": PLANS / "opponent_scores.sql",
     "decayed_score_sum": PLANS / "decayed_score_sum.sql",
     "prior_ewma": PLANS / "prior_ewma.sql",
+    "matchup_players": OPERATORS / "matchup_players.sql",
+    "players_dim": OPERATORS / "players_dim.sql",
+    "users_dim": OPERATORS / "users_dim.sql",
+    "rosters_dim": OPERATORS / "rosters_dim.sql",
+    "matchup_players_dim": OPERATORS / "matchup_players_dim.sql",
+    "current_users": OPERATORS / "current_users.sql",
+    "current_players": OPERATORS / "current_players.sql",
+    "latest_player_version_per_week": OPERATORS / "latest_player_version_per_week.sql",
 }
 
 
