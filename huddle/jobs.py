@@ -428,10 +428,12 @@ def extend_power_ranks(spark: SparkSession, d: str) -> DataFrame:
 
 def weekly_refresh(spark: SparkSession, d: str) -> DataFrame:
     """The whole refresh over the feeds landed under ``d``."""
+    from huddle.plans.incremental import weekly_template
     from huddle.plans.refresh import BRONZE_FEEDS
     from huddle.plans.refresh import weekly_refresh as refresh
     landing = {feed: tables.stream_path(d, feed) for feed in BRONZE_FEEDS}
-    return refresh(spark, landing, f"{dataset_root(spark, d)}/refresh")
+    columns = spark.createDataFrame([], weekly_template(spark)).columns
+    return refresh(spark, landing, f"{dataset_root(spark, d)}/refresh").select(*columns)
 
 
 # ---- ingest ------------------------------------------------------------------------------

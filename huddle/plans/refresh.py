@@ -3,16 +3,21 @@
 Stages, in dependency order:
 
 * bronze: one exactly-once stream per feed (rosters, matchups, league members, player
-  catalogue, draft picks) appends new files to its bronze table;
+  catalogue, draft picks) appends new files to its bronze table; a second small stream
+  per feed records, for each batch, the newest pull time of every league-week it saw;
 * silver: streams over the bronze tables append the flattened facts (standings,
   matchup facts, matchup players, owners, draft pick facts);
-* history: the four Type-2 tables are rebuilt from their silver (or bronze) logs;
-* models: roster results, player performances and draft results are rebuilt from bronze;
-* gold: the power ranks are rebuilt from the model tables, partitioned by year and week.
-
-Streams keep checkpoints and the batch stages replace their tables whole from
-append-only inputs, so a rerun with nothing new changes nothing and a run stopped
-anywhere and restarted ends with the same tables as one uninterrupted run.
+* history: the four Type-2 tables are kept current from their change logs, recomputing
+  only the key buckets that received rows;
+* models: roster results and player performances are rebuilt for the season weeks that
+  received pulls not yet processed; draft results when week-0 data arrived;
+* gold: the power ranks of every league season with such pulls are recomputed from its
+  earliest changed week on, continuing from the stored rows before it.
+
+A run ends by recording the pulls it processed. A run stopped anywhere is redone by the
+next one (every stage is idempotent), and a run with nothing new changes nothing, so
+every table equals what one full run over all rows gives. ``full=True`` rebuilds models
+and gold from all bronze rows instead.
 """
 
 from __future__ import annotations
@@ -21,15 +26,20 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from huddle.config import DEFAULT_WEIGHTS, RankingWeights
+from huddle.config import DEFAULT_WEIGHTS, LEAGUE, TS, WEEK, YEAR, RankingWeights
 from huddle.operators import flatten, history, models
+from huddle.plans.incremental import read_stored, replace_rows, rerank
 from huddle.plans.power_ranks import power_ranks
 from huddle.sources import tables
 from huddle.sources.schemas import DDL
+from huddle.streaming import history as history_stream
 from huddle.streaming import ingest
 
 BRONZE_FEEDS = ("rosters", "matchups", "league_users", "players", "draft_picks")
+# Feeds whose league-weeks feed the power ranks, and the platform-wide catalogue.
+RANKING_FEEDS = ("rosters", "matchups", "league_users")
 
 
 @dataclass(frozen=True)
@@ -47,6 +57,12 @@ class Layout:
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
+    def history(self, name: str) -> str:
+        return f"{self.root}/history/{name}"
+
+    def log(self, name: str) -> str:
+        return f"{self.root}/logs/{name}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
@@ -61,13 +77,55 @@ def _silver_jobs(snapshot_ts: dt.datetime):
     }
 
 
-def _read(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    return tables.read_table(spark, path, like=like)
+# History tables: name -> (source kind, source name, keys, keep the pull time).
+HISTORIES = {
+    "players_dim": ("bronze", "players", ["player_id"], False),
+    "rosters_dim": ("silver", "roster_standings", ["_league_id", "owner_id", "roster_id"], False),
+    "matchup_players_dim": ("silver", "matchup_players", ["_league_id", "player_id"], True),
+    "users_dim": ("silver", "clean_users", ["_league_id", "owner_id"], False),
+}
+
+
+def _pull_group(feed: str) -> list[str]:
+    return [YEAR, WEEK] if feed == "players" else [LEAGUE, YEAR, WEEK]
+
+
+def track_pulls(spark: SparkSession, lay: Layout, feed: str) -> None:
+    """Record the newest pull time per league-week (per week for the catalogue) of every
+    new bronze batch. Each batch's summary replaces its own folder, so a replayed batch
+    writes the same summary again."""
+    path = lay.log(f"pulls_{feed}")
+    group = _pull_group(feed)
+
+    def summarise(batch: DataFrame, epoch: int) -> None:
+        (batch.groupBy(*group).agg(F.max(TS).alias(TS))
+         .write.mode("overwrite").parquet(f"{path}/_batch={epoch}"))
+
+    stream = ingest.read_stream(spark, lay.bronze(feed), DDL[feed])
+    query = (stream.writeStream.foreachBatch(summarise)
+             .option("checkpointLocation", lay.checkpoint(f"pulls_{feed}"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def pending_pulls(spark: SparkSession, lay: Layout, feed: str) -> DataFrame:
+    """League-weeks (weeks for the catalogue) with a pull newer than any processed."""
+    group = _pull_group(feed)
+    seen_path, done_path = lay.log(f"pulls_{feed}"), lay.log(f"done_{feed}")
+    if not tables.table_exists(spark, seen_path):
+        return spark.createDataFrame([], ", ".join(
+            [f"{c} {'string' if c == LEAGUE else 'int'}" for c in group] + [f"{TS} timestamp_ntz"]))
+    seen = spark.read.parquet(seen_path).groupBy(*group).agg(F.max(TS).alias(TS))
+    if tables.table_exists(spark, done_path):
+        done = spark.read.parquet(done_path).groupBy(*group).agg(F.max(TS).alias("_done"))
+        seen = seen.join(done, on=group, how="left").where(
+            F.col("_done").isNull() | (F.col(TS) > F.col("_done"))).drop("_done")
+    return seen
 
 
 def weekly_refresh(spark: SparkSession, landing: dict[str, str], root: str,
                    weights: RankingWeights = DEFAULT_WEIGHTS,
-                   snapshot_ts: dt.datetime | None = None) -> DataFrame:
+                   snapshot_ts: dt.datetime | None = None, full: bool = False) -> DataFrame:
     """Run every stage and return the gold power ranks.
 
     ``landing`` maps each feed to the folder or glob its files land in; ``root`` is
@@ -77,38 +135,84 @@ def weekly_refresh(spark: SparkSession, landing: dict[str, str], root: str,
     ts = snapshot_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     for feed in BRONZE_FEEDS:
         ingest.ingest_stream(spark, landing[feed], DDL[feed], lay.bronze(feed), lay.checkpoint(f"bronze_{feed}"))
+        track_pulls(spark, lay, feed)
 
     def bronze(feed: str) -> DataFrame:
         return spark.read.schema(DDL[feed]).parquet(lay.bronze(feed))
 
-    for name, (feed, transform) in _silver_jobs(ts).items():
+    silver_jobs = _silver_jobs(ts)
+    for name, (feed, transform) in silver_jobs.items():
         ingest.refine_stream(spark, lay.bronze(feed), DDL[feed], transform, lay.silver(name),
                              lay.checkpoint(f"silver_{name}"))
 
-    def silver(name: str) -> DataFrame:
-        feed, transform = _silver_jobs(ts)[name]
-        return _read(spark, lay.silver(name), transform(spark.createDataFrame([], DDL[feed])))
+    def silver_schema(name: str) -> DataFrame:
+        feed, transform = silver_jobs[name]
+        return transform(spark.createDataFrame([], DDL[feed]))
+
+    for name, (kind, source, keys, keep) in HISTORIES.items():
+        if kind == "bronze":
+            path, schema = lay.bronze(source), DDL[source]
+        else:
+            path, schema = lay.silver(source), ", ".join(
+                f"{f.name} {f.dataType.simpleString()}" for f in silver_schema(source).schema.fields)
+        history_stream.scd2_stream(spark, ingest.read_stream(spark, path, schema), lay.log(f"history_{name}"),
+                                   lay.history(name), lay.checkpoint(f"history_{name}"), keys, TS,
+                                   keep_sequence=keep)
+
+    pending = {feed: pending_pulls(spark, lay, feed).checkpoint(eager=True) for feed in BRONZE_FEEDS}
+    weeks = pending["players"].select(YEAR, WEEK)
+    for feed in RANKING_FEEDS:
+        weeks = weeks.union(pending[feed].select(YEAR, WEEK))
+    # One row per season week with new pulls: a season has ~18, so this list is small.
+    changed_weeks = [(r[YEAR], r[WEEK]) for r in weeks.distinct().collect()]
+
+    stored_results = lay.table("roster_results")
+    stored_perf = lay.table("player_performances")
+    if full or changed_weeks:
+        def only_changed(df: DataFrame) -> DataFrame:
+            if full:
+                return df
+            cond = F.lit(False)
+            for y, w in changed_weeks:
+                cond = cond | ((F.col(YEAR) == y) & (F.col(WEEK) == w))
+            return df.where(cond)
+
+        built = {
+            stored_perf: models.player_performances(
+                only_changed(bronze("matchups")), only_changed(bronze("players")), weights.rookie_years_exp),
+            stored_results: models.roster_results(
+                only_changed(bronze("matchups")), only_changed(bronze("rosters")),
+                only_changed(bronze("league_users"))),
+        }
+        for path, df in built.items():
+            tables.write_table(df, path, dynamic=not full)
+    week0 = pending["draft_picks"].where(F.col(WEEK) == 0).union(
+        pending["league_users"].where(F.col(WEEK) == 0)).limit(1).count() > 0
+    if full or week0:
+        drafted = models.draft_results(bronze("draft_picks"), bronze("league_users"))
+        tables.write_table(drafted, lay.table("draft_results"), dynamic=False)
+
+    results_like = models.roster_results(bronze("matchups"), bronze("rosters"), bronze("league_users"))
+    perf_like = models.player_performances(bronze("matchups"), bronze("players"))
+    gold_path = lay.table("power_ranks")
+    if full:
+        gold = power_ranks(tables.read_table(spark, stored_results, like=results_like),
+                           tables.read_table(spark, stored_perf, like=perf_like), weights)
+        tables.write_table(gold, gold_path, dynamic=False)
+    elif changed_weeks:
+        results = tables.read_table(spark, stored_results, like=results_like)
+        perf = tables.read_table(spark, stored_perf, like=perf_like)
+        by_league = pending["rosters"].select(LEAGUE, YEAR, WEEK)
+        for feed in ("matchups", "league_users"):
+            by_league = by_league.union(pending[feed].select(LEAGUE, YEAR, WEEK))
+        # A new catalogue pull changes every league playing that week.
+        by_catalogue = results.select(LEAGUE, YEAR, WEEK).distinct().join(
+            pending["players"].select(YEAR, WEEK), on=[YEAR, WEEK], how="left_semi").select(LEAGUE, YEAR, WEEK)
+        affected = by_league.union(by_catalogue).groupBy(LEAGUE, YEAR).agg(F.min(WEEK).alias("_from"))
+        affected = affected.checkpoint(eager=True)
+        stored = read_stored(spark, gold_path)
+        replace_rows(gold_path, stored, rerank(stored, results, perf, affected, weights), affected)
 
-    dims = {
-        "players_dim": history.players_dim(bronze("players")),
-        "rosters_dim": history.rosters_dim(silver("roster_standings")),
-        "matchup_players_dim": history.matchup_players_dim(silver("matchup_players")),
-        "users_dim": history.users_dim(silver("clean_users")),
-    }
-    for name, dim in dims.items():
-        tables.write_table(dim, lay.table(name), partition_by=(), dynamic=False)
-
-    built = {
-        "player_performances": models.player_performances(
-            bronze("matchups"), bronze("players"), weights.rookie_years_exp),
-        "roster_results": models.roster_results(bronze("matchups"), bronze("rosters"), bronze("league_users")),
-        "draft_results": models.draft_results(bronze("draft_picks"), bronze("league_users")),
-    }
-    stored = {}
-    for name, df in built.items():
-        tables.write_table(df, lay.table(name), dynamic=False)
-        stored[name] = _read(spark, lay.table(name), df)
-
-    gold = power_ranks(stored["roster_results"], stored["player_performances"], weights)
-    tables.write_table(gold, lay.table("power_ranks"), dynamic=False)
-    return _read(spark, lay.table("power_ranks"), gold)
+    for feed in BRONZE_FEEDS:
+        pending[feed].write.mode("append").parquet(lay.log(f"done_{feed}"))
+    return read_stored(spark, gold_path)

@@ -82,8 +82,8 @@ def read_table(spark: SparkSession, path: str, like: DataFrame | None = None,
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table has been written at ``path`` (its commit marker exists)."""
+    """Whether a table has been written at ``path`` (its folder exists; a table written
+    with dynamic partition overwrite has no commit marker at its root)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
