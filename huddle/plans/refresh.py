@@ -3,14 +3,13 @@
 Stages, in dependency order:
 
 * bronze: one exactly-once stream per feed (rosters, matchups, league members, player
-  catalogue, draft picks) appends new files to its bronze table; a second small stream
-  per feed records, for each batch, the newest pull time of every league-week it saw;
+  catalogue, draft picks) appends new files to its bronze table;
 * silver: streams over the bronze tables append the flattened facts (standings,
   matchup facts, matchup players, owners, draft pick facts);
-* history: the four Type-2 tables are kept current from their change logs, recomputing
-  only the key buckets that received rows;
-* models: roster results and player performances are rebuilt for the season weeks that
-  received pulls not yet processed; draft results when week-0 data arrived;
+* history: the four Type-2 tables are rebuilt from their append-only logs;
+* models: roster results and player performances are rebuilt for the season weeks whose
+  newest pull is newer than any processed (found from the bronze envelope columns);
+  draft results when week-0 data arrived;
 * gold: the power ranks of every league season with such pulls are recomputed from its
   earliest changed week on, continuing from the stored rows before it.
 
@@ -34,7 +33,6 @@ from huddle.plans.incremental import read_stored, replace_rows, rerank
 from huddle.plans.power_ranks import power_ranks
 from huddle.sources import tables
 from huddle.sources.schemas import DDL
-from huddle.streaming import history as history_stream
 from huddle.streaming import ingest
 
 BRONZE_FEEDS = ("rosters", "matchups", "league_users", "players", "draft_picks")
@@ -77,7 +75,7 @@ def _silver_jobs(snapshot_ts: dt.datetime):
     }
 
 
-# History tables: name -> (source kind, source name, keys, keep the pull time).
+# History tables: name -> (log kind, log name, keys, keep the pull time).
 HISTORIES = {
     "players_dim": ("bronze", "players", ["player_id"], False),
     "rosters_dim": ("silver", "roster_standings", ["_league_id", "owner_id", "roster_id"], False),
@@ -90,37 +88,19 @@ def _pull_group(feed: str) -> list[str]:
     return [YEAR, WEEK] if feed == "players" else [LEAGUE, YEAR, WEEK]
 
 
-def track_pulls(spark: SparkSession, lay: Layout, feed: str) -> None:
-    """Record the newest pull time per league-week (per week for the catalogue) of every
-    new bronze batch. Each batch's summary replaces its own folder, so a replayed batch
-    writes the same summary again."""
-    path = lay.log(f"pulls_{feed}")
-    group = _pull_group(feed)
-
-    def summarise(batch: DataFrame, epoch: int) -> None:
-        (batch.groupBy(*group).agg(F.max(TS).alias(TS))
-         .write.mode("overwrite").parquet(f"{path}/_batch={epoch}"))
-
-    stream = ingest.read_stream(spark, lay.bronze(feed), DDL[feed])
-    query = (stream.writeStream.foreachBatch(summarise)
-             .option("checkpointLocation", lay.checkpoint(f"pulls_{feed}"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
 def pending_pulls(spark: SparkSession, lay: Layout, feed: str) -> DataFrame:
-    """League-weeks (weeks for the catalogue) with a pull newer than any processed."""
+    """League-weeks (season weeks for the catalogue) whose newest bronze pull is newer
+    than the newest one a finished run processed. Reads only the four envelope columns
+    of the bronze table."""
     group = _pull_group(feed)
-    seen_path, done_path = lay.log(f"pulls_{feed}"), lay.log(f"done_{feed}")
-    if not tables.table_exists(spark, seen_path):
-        return spark.createDataFrame([], ", ".join(
-            [f"{c} {'string' if c == LEAGUE else 'int'}" for c in group] + [f"{TS} timestamp_ntz"]))
-    seen = spark.read.parquet(seen_path).groupBy(*group).agg(F.max(TS).alias(TS))
+    newest = (spark.read.schema(DDL[feed]).parquet(lay.bronze(feed))
+              .groupBy(*group).agg(F.max(TS).alias(TS)))
+    done_path = lay.log(f"done_{feed}")
     if tables.table_exists(spark, done_path):
         done = spark.read.parquet(done_path).groupBy(*group).agg(F.max(TS).alias("_done"))
-        seen = seen.join(done, on=group, how="left").where(
+        newest = newest.join(done, on=group, how="left").where(
             F.col("_done").isNull() | (F.col(TS) > F.col("_done"))).drop("_done")
-    return seen
+    return newest
 
 
 def weekly_refresh(spark: SparkSession, landing: dict[str, str], root: str,
@@ -133,33 +113,36 @@ def weekly_refresh(spark: SparkSession, landing: dict[str, str], root: str,
     """
     lay = Layout(root)
     ts = snapshot_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    for feed in BRONZE_FEEDS:
-        ingest.ingest_stream(spark, landing[feed], DDL[feed], lay.bronze(feed), lay.checkpoint(f"bronze_{feed}"))
-        track_pulls(spark, lay, feed)
+    ingest.await_all([
+        ingest.start_ingest(spark, landing[feed], DDL[feed], lay.bronze(feed), lay.checkpoint(f"bronze_{feed}"))
+        for feed in BRONZE_FEEDS])
 
     def bronze(feed: str) -> DataFrame:
         return spark.read.schema(DDL[feed]).parquet(lay.bronze(feed))
 
     silver_jobs = _silver_jobs(ts)
-    for name, (feed, transform) in silver_jobs.items():
-        ingest.refine_stream(spark, lay.bronze(feed), DDL[feed], transform, lay.silver(name),
-                             lay.checkpoint(f"silver_{name}"))
+    ingest.await_all([
+        ingest.start_refine(spark, lay.bronze(feed), DDL[feed], transform, lay.silver(name),
+                            lay.checkpoint(f"silver_{name}"))
+        for name, (feed, transform) in silver_jobs.items()])
 
     def silver_schema(name: str) -> DataFrame:
         feed, transform = silver_jobs[name]
         return transform(spark.createDataFrame([], DDL[feed]))
 
-    for name, (kind, source, keys, keep) in HISTORIES.items():
+    pending = {feed: pending_pulls(spark, lay, feed).checkpoint(eager=True) for feed in BRONZE_FEEDS}
+    anything_new = full or any(p.limit(1).count() > 0 for p in pending.values())
+    # Each weekly pull touches nearly every key of these histories, so they are rebuilt
+    # from their append-only logs in one pass each (see scd2_stream for the per-bucket
+    # streaming variant).
+    for name, (kind, source, keys, keep) in (HISTORIES.items() if anything_new else ()):
         if kind == "bronze":
-            path, schema = lay.bronze(source), DDL[source]
+            log = bronze(source)
         else:
-            path, schema = lay.silver(source), ", ".join(
-                f"{f.name} {f.dataType.simpleString()}" for f in silver_schema(source).schema.fields)
-        history_stream.scd2_stream(spark, ingest.read_stream(spark, path, schema), lay.log(f"history_{name}"),
-                                   lay.history(name), lay.checkpoint(f"history_{name}"), keys, TS,
-                                   keep_sequence=keep)
+            log = tables.read_table(spark, lay.silver(source), like=silver_schema(source))
+        dim = history.scd2(log, keys, TS, keep_sequence=keep)
+        tables.write_table(dim, lay.history(name), partition_by=(), dynamic=False)
 
-    pending = {feed: pending_pulls(spark, lay, feed).checkpoint(eager=True) for feed in BRONZE_FEEDS}
     weeks = pending["players"].select(YEAR, WEEK)
     for feed in RANKING_FEEDS:
         weeks = weeks.union(pending[feed].select(YEAR, WEEK))

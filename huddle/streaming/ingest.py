@@ -12,22 +12,34 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from huddle.config import WEEK, YEAR
 
 PARTITIONS = (YEAR, WEEK)
 
 
-def run_to_completion(stream: DataFrame, target: str, checkpoint: str,
-                      partition_by: Sequence[str] = PARTITIONS, max_files: int | None = None) -> None:
-    """Append everything currently available in ``stream`` to the Parquet table at
-    ``target`` and stop (``availableNow``)."""
+def start_append(stream: DataFrame, target: str, checkpoint: str,
+                 partition_by: Sequence[str] = PARTITIONS) -> StreamingQuery:
+    """Start appending everything currently available in ``stream`` to the Parquet table
+    at ``target`` (``availableNow``: the query stops once it has caught up)."""
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    query = writer.start(target)
-    query.awaitTermination()
+    return writer.start(target)
+
+
+def run_to_completion(stream: DataFrame, target: str, checkpoint: str,
+                      partition_by: Sequence[str] = PARTITIONS) -> None:
+    """Append everything currently available in ``stream`` to ``target`` and stop."""
+    start_append(stream, target, checkpoint, partition_by).awaitTermination()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for independent streams started together; they run concurrently."""
+    for query in queries:
+        query.awaitTermination()
 
 
 def read_stream(spark: SparkSession, source: str, schema: str, fmt: str = "parquet",
@@ -46,15 +58,27 @@ def read_stream(spark: SparkSession, source: str, schema: str, fmt: str = "parqu
     return reader.load(source)
 
 
+def start_ingest(spark: SparkSession, source: str, schema: str, target: str, checkpoint: str,
+                 fmt: str = "parquet", options: dict | None = None) -> StreamingQuery:
+    """Start the bronze stream of one feed (see ``ingest_stream``)."""
+    return start_append(read_stream(spark, source, schema, fmt, options=options), target, checkpoint)
+
+
 def ingest_stream(spark: SparkSession, source: str, schema: str, target: str, checkpoint: str,
                   fmt: str = "parquet", options: dict | None = None) -> None:
     """Bronze job: landed files at ``source`` appended to ``target`` unchanged."""
-    run_to_completion(read_stream(spark, source, schema, fmt, options=options), target, checkpoint)
+    start_ingest(spark, source, schema, target, checkpoint, fmt, options).awaitTermination()
+
+
+def start_refine(spark: SparkSession, source_table: str, schema: str,
+                 transform: Callable[[DataFrame], DataFrame], target: str, checkpoint: str,
+                 partition_by: Sequence[str] = PARTITIONS) -> StreamingQuery:
+    """Start the silver stream of one table (see ``refine_stream``)."""
+    return start_append(transform(read_stream(spark, source_table, schema)), target, checkpoint, partition_by)
 
 
 def refine_stream(spark: SparkSession, source_table: str, schema: str,
                   transform: Callable[[DataFrame], DataFrame], target: str, checkpoint: str,
                   partition_by: Sequence[str] = PARTITIONS) -> None:
     """Silver job: a bronze table streamed through a stateless ``transform``."""
-    run_to_completion(transform(read_stream(spark, source_table, schema)), target, checkpoint,
-                      partition_by)
+    start_refine(spark, source_table, schema, transform, target, checkpoint, partition_by).awaitTermination()
