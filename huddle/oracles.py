@@ -59,6 +59,9 @@ SQL_FILES = {
     "current_users": OPERATORS / "current_users.sql",
     "current_players": OPERATORS / "current_players.sql",
     "latest_player_version_per_week": OPERATORS / "latest_player_version_per_week.sql",
+    "transaction_activity": OPERATORS / "transaction_activity.sql",
+    "draft_value": OPERATORS / "draft_value.sql",
+    "standings_reconciliation": OPERATORS / "standings_reconciliation.sql",
 }
 
 
