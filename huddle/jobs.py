@@ -211,14 +211,15 @@ def weekly_recap(spark: SparkSession, d: str) -> DataFrame:
 def leaderboard(spark: SparkSession, d: str, league_id: str | None = None, year: int | None = None,
                 week: int | None = None) -> DataFrame:
     """One league-week's ranking. Without parameters: the latest ranked week of the
-    league with the smallest id (looked up as one small row)."""
+    league with the smallest id, chosen by a join rather than a lookup on the driver."""
     ranked = _gold(spark, d)
-    if league_id is None or year is None or week is None:
-        first = ranked.groupBy(LEAGUE).agg(F.max(F.struct(YEAR, WEEK)).alias("k")).orderBy(LEAGUE).limit(1).first()
-        if first is None:
-            return reports.leaderboard(ranked, "", 0, 0)
-        league_id, year, week = first[LEAGUE], first["k"][YEAR], first["k"][WEEK]
-    return reports.leaderboard(ranked, league_id, year, week)
+    if league_id is not None and year is not None and week is not None:
+        return reports.leaderboard(ranked, league_id, year, week)
+    first = ranked.groupBy(LEAGUE).agg(F.max(F.struct(YEAR, WEEK)).alias("k")).orderBy(LEAGUE).limit(1)
+    chosen = first.select(LEAGUE, F.col(f"k.{YEAR}").alias(YEAR), F.col(f"k.{WEEK}").alias(WEEK))
+    rows = ranked.join(chosen, on=[LEAGUE, YEAR, WEEK], how="left_semi")
+    return rows.select("power_rank", "roster_id", "team_name", "owner_name", "power_rank_score",
+                       "power_rank_change", "matchup_outcome_type").orderBy("power_rank", "roster_id")
 
 
 def rank_history(spark: SparkSession, d: str, league_id: str | None = None) -> DataFrame:

@@ -53,5 +53,5 @@ def test_reloading_a_week_changes_nothing(spark, data_dir):
 def test_plan_has_no_python_or_cartesian_stage(spark, data_dir):
     plan = ranks(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
-                "CartesianProduct", "BroadcastNestedLoopJoin"):
+                "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
         assert bad not in plan
