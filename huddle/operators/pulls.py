@@ -44,11 +44,6 @@ def latest_pull(df: DataFrame, group: Sequence[str] = tuple(LYW), ts: str | Sequ
     return kept.select(*df.columns)
 
 
-def dedupe_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row of each set of identical copies, identified by ``key``."""
-    return df.dropDuplicates(list(key))
-
-
 def latest_pull_per_week(matchups: DataFrame) -> DataFrame:
     """Matchups of the latest pull of each league-week, one row per roster."""
     return latest_pull(matchups, copies_key=["roster_id"])

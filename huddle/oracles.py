@@ -51,6 +51,7 @@ SQL_FILES = {
     "opponent_scores": PLANS / "opponent_scores.sql",
     "decayed_score_sum": PLANS / "decayed_score_sum.sql",
     "prior_ewma": PLANS / "prior_ewma.sql",
+    "ewma_range": PLANS / "ewma_range.sql",
     "matchup_players": OPERATORS / "matchup_players.sql",
     "players_dim": OPERATORS / "players_dim.sql",
     "users_dim": OPERATORS / "users_dim.sql",

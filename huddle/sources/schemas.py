@@ -7,8 +7,6 @@ player_trends) have no ``_league_id``.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 ENVELOPE = "_year int, _league_id string, _matchup_week int, _ingested_ts timestamp_ntz"
 PLATFORM_ENVELOPE = "_year int, _matchup_week int, _ingested_ts timestamp_ntz"
 
@@ -107,7 +105,3 @@ DDL = {
 LEAGUE_FEEDS = ("rosters", "matchups", "league_users", "leagues", "drafts", "draft_picks",
                 "league_transactions", "playoff_brackets")
 
-
-def schema_of(feed: str) -> StructType:
-    """The declared schema of a feed as a ``StructType``."""
-    return StructType.fromDDL(DDL[feed])

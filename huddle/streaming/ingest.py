@@ -30,12 +30,6 @@ def start_append(stream: DataFrame, target: str, checkpoint: str,
     return writer.start(target)
 
 
-def run_to_completion(stream: DataFrame, target: str, checkpoint: str,
-                      partition_by: Sequence[str] = PARTITIONS) -> None:
-    """Append everything currently available in ``stream`` to ``target`` and stop."""
-    start_append(stream, target, checkpoint, partition_by).awaitTermination()
-
-
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for independent streams started together; they run concurrently."""
     for query in queries:
