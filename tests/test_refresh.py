@@ -35,3 +35,31 @@ def test_refresh_in_steps_equals_full(spark, data_dir, scratch_dir):
     # A run with nothing new changes nothing.
     again = weekly_refresh(spark, landing, root).toPandas()
     assert_same_rows(again, expected, KEYS)
+
+
+def test_refresh_after_a_corrected_repull_equals_full(spark, data_dir, scratch_dir):
+    d = f"{data_dir}/sf0.001"
+    landing = {feed: os.path.join(scratch_dir, "landing", feed) for feed in BRONZE_FEEDS}
+    for feed in BRONZE_FEEDS:
+        read_feed(spark, d, feed).write.mode("append").parquet(landing[feed])
+    root = os.path.join(scratch_dir, "refresh")
+    weekly_refresh(spark, landing, root)
+    # A later pull of one league's week 5 with every player's points raised by 1.5 (made up
+    # for the test): the week and the rest of that league's season must be reranked.
+    matchups = read_feed(spark, d, "matchups")
+    league = matchups.where("_matchup_week = 5").agg(F.min("_league_id")).first()[0]
+    week = matchups.where((F.col("_league_id") == league) & (F.col("_matchup_week") == 5))
+    newest = week.agg(F.max("_ingested_ts")).first()[0]
+    corrected = (week.where(F.col("_ingested_ts") == newest)
+                 .withColumn("players_points", F.transform_values("players_points", lambda k, v: v + F.lit(1.5)))
+                 .withColumn("points", F.col("points") + F.lit(15.0))
+                 .withColumn("_ingested_ts", F.col("_ingested_ts") + F.expr("INTERVAL 1 DAY")))
+    corrected.write.mode("append").parquet(landing["matchups"])
+    after = weekly_refresh(spark, landing, root).toPandas()
+    all_matchups = matchups.unionByName(corrected)
+    results = models.roster_results(all_matchups, read_feed(spark, d, "rosters"), read_feed(spark, d, "league_users"))
+    perf = models.player_performances(all_matchups, read_feed(spark, d, "players"))
+    expected = gold.power_ranks(results, perf).toPandas()
+    assert_same_rows(after, expected, KEYS)
+    changed = expected[(expected["_league_id"] == league) & (expected["_matchup_week"] == 5)]
+    assert len(changed) > 0
