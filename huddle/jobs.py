@@ -78,6 +78,7 @@ def draft_results(spark: SparkSession, d: str) -> DataFrame:
 
 
 def lineup_detail(spark: SparkSession, d: str) -> DataFrame:
+    """Every player of every roster-week joined to its roster result."""
     return _detail(spark, d)
 
 
@@ -87,12 +88,14 @@ def power_ranks(spark: SparkSession, d: str) -> DataFrame:
 
 
 def owner_directory(spark: SparkSession, d: str) -> DataFrame:
+    """Owners per league season with team name and roster."""
     return models.owner_directory(_feed(spark, d, "league_users"), _feed(spark, d, "rosters"))
 
 
 # ---- lineup analysis ---------------------------------------------------------------------
 
 def roster_points(spark: SparkSession, d: str) -> DataFrame:
+    """Starter and bench totals and roster strength per scored roster-week."""
     pts = lineup.roster_points(_detail(spark, d))
     return pts.select(*LYWR, "matchup_id", "matchup_points", "starter_points", "bench_points",
                       "roster_strength")
@@ -108,38 +111,47 @@ def roster_points_outer(spark: SparkSession, d: str) -> DataFrame:
 
 
 def lineup_swap_candidates(spark: SparkSession, d: str) -> DataFrame:
+    """Every bench player who outscored a starter of the same position."""
     return lineup.swap_candidates(_detail(spark, d))
 
 
 def missed_starter_points(spark: SparkSession, d: str) -> DataFrame:
+    """Per roster-week, the swaps that would have scored more and the points missed."""
     return lineup.missed_starter_points(_detail(spark, d)).drop("matchup_id")
 
 
 def swaps_per_bench_player(spark: SparkSession, d: str) -> DataFrame:
+    """Each bench player's costliest swaps, ties kept."""
     return lineup.swaps_per_bench_player(lineup.swap_candidates(_detail(spark, d)))
 
 
 def benched_leaders(spark: SparkSession, d: str) -> DataFrame:
+    """Bench players ranked first at their position, paired with every starter there."""
     return lineup.benched_leaders(_detail(spark, d))
 
 
 def top_scorers(spark: SparkSession, d: str) -> DataFrame:
+    """The three best starters of each roster-week, as an ordered list."""
     return lineup.top_scorers(_detail(spark, d)).drop("matchup_id")
 
 
 def lineup_split(spark: SparkSession, d: str) -> DataFrame:
+    """Each roster-week's players labelled starter or bench."""
     return lineup.lineup_split(_detail(spark, d))
 
 
 def depth_rank(spark: SparkSession, d: str) -> DataFrame:
+    """Rank of each player by points within the roster-week and position."""
     return lineup.depth_rank(_detail(spark, d)).withColumn("depth_rank", F.col("depth_rank").cast("int"))
 
 
 def position_percentile(spark: SparkSession, d: str) -> DataFrame:
+    """Percent rank of each player's points among the same position in the league-week."""
     return lineup.position_percentile(_performances(spark, d))
 
 
 def optimal_lineup_points(spark: SparkSession, d: str) -> DataFrame:
+    """Best possible lineup score per roster-week, flex slots included, against the one started."""
     detail = _detail(spark, d)
     return optimal.optimal_lineup_points(detail, lineup.roster_points(detail), _feed(spark, d, "leagues"))
 
@@ -147,30 +159,36 @@ def optimal_lineup_points(spark: SparkSession, d: str) -> DataFrame:
 # ---- week results and series -------------------------------------------------------------
 
 def opponent_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Each scored roster-week's opponent: roster, reported score and team name."""
     return _weekly(spark, d).select(*LYWR, "matchup_id", *outcomes.OPPONENT_COLUMNS)
 
 
 def matchup_outcomes(spark: SparkSession, d: str) -> DataFrame:
+    """Outcome, luck label, efficiency and could-have-won flag per roster-week."""
     return _weekly(spark, d).select(
         *LYWR, "starter_points_percentile", "manager_efficiency", "matchup_outcome",
         "matchup_outcome_type", "couldve_won_with_missed_bench_points")
 
 
 def score_percentiles(spark: SparkSession, d: str) -> DataFrame:
+    """Percent ranks of matchup points and roster strength within the league-week."""
     return _weekly(spark, d).select(*LYWR, "starter_points_percentile", "roster_strength_percentile")
 
 
 def weekly_power_score(spark: SparkSession, d: str) -> DataFrame:
+    """Raw weekly power score from strength percentile and manager efficiency."""
     return _weekly(spark, d).select(*LYWR, "roster_strength_percentile", "manager_efficiency",
                                     "week_power_points")
 
 
 def ewma_power_score(spark: SparkSession, d: str) -> DataFrame:
+    """Smoothed power score per roster and the previous smoothed value."""
     return gold.smooth_scores(_weekly(spark, d)).select(
         *LYWR, "week_power_points", "power_rank_score", "previous_power_rank_score")
 
 
 def power_rank_movement(spark: SparkSession, d: str) -> DataFrame:
+    """Dense power rank per league-week and the change from the roster's previous week."""
     ranked = gold.rank_movement(gold.smooth_scores(_weekly(spark, d)))
     return ranked.select(*LYWR, "power_rank_score", F.col("power_rank").cast("int"),
                          F.col("previous_power_rank").cast("int"),
@@ -187,24 +205,28 @@ def ewma_range(spark: SparkSession, d: str, start_week: int = 1, end_week: int =
 
 
 def decayed_score_sum(spark: SparkSession, d: str) -> DataFrame:
+    """Running decayed sum of weekly power scores per roster."""
     return _weekly(spark, d).select(
         *LYWR, "week_power_points",
         series.decayed_sum("week_power_points", LYR, WEEK).alias("decayed_score"))
 
 
 def prior_ewma(spark: SparkSession, d: str) -> DataFrame:
+    """Form before each week: the smoothed score of strictly earlier weeks."""
     return _weekly(spark, d).select(
         *LYWR, "week_power_points",
         series.prior_ewma("week_power_points", LYR, WEEK).alias("prior_score"))
 
 
 def score_history(spark: SparkSession, d: str) -> DataFrame:
+    """Each roster's weekly power scores as one ordered series."""
     return reports.score_history(_weekly(spark, d))
 
 
 # ---- reports over the power ranks --------------------------------------------------------
 
 def weekly_recap(spark: SparkSession, d: str) -> DataFrame:
+    """One plain-text recap per roster-week of the power rankings."""
     return reports.recap_lines(_gold(spark, d))
 
 
@@ -223,15 +245,18 @@ def leaderboard(spark: SparkSession, d: str, league_id: str | None = None, year:
 
 
 def rank_history(spark: SparkSession, d: str, league_id: str | None = None) -> DataFrame:
+    """Scores and ranks of every roster (of one league, or all) over the weeks."""
     return reports.rank_history(_gold(spark, d), league_id)
 
 
 def league_week_slice(spark: SparkSession, d: str, league_id: str | None = None, year: int | None = None,
                       week: int | None = None, roster_id: int | None = None) -> DataFrame:
+    """Power-rank rows matching any mix of league, year, week and roster."""
     return reports.league_week_slice(_gold(spark, d), league_id, year, week, roster_id)
 
 
 def previous_week_rank(spark: SparkSession, d: str) -> DataFrame:
+    """Each ranked roster-week with the roster's score and rank exactly one week earlier."""
     out = reports.previous_week_rank(_gold(spark, d))
     return out.withColumn("prior_week_power_rank", F.col("prior_week_power_rank").cast("int"))
 
@@ -244,32 +269,39 @@ def unprocessed_weeks(spark: SparkSession, d: str, cutoff_week: int | None = Non
 
 
 def distinct_league_weeks(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct league-weeks of the matchup feed with their number of pulls."""
     return reports.distinct_league_weeks(_feed(spark, d, "matchups"))
 
 
 def latest_pull_per_week(spark: SparkSession, d: str) -> DataFrame:
+    """Matchups of the newest pull of each league-week, one row per roster."""
     return _latest_pull_per_week(_feed(spark, d, "matchups"))
 
 
 # ---- flattening and history --------------------------------------------------------------
 
 def roster_standings(spark: SparkSession, d: str) -> DataFrame:
+    """Standings of every roster snapshot as typed team_* columns."""
     return flatten.roster_standings(_feed(spark, d, "rosters"))
 
 
 def matchup_players(spark: SparkSession, d: str) -> DataFrame:
+    """One row per player of every matchup row, with starter flag and points."""
     return flatten.matchup_players(_feed(spark, d, "matchups"))
 
 
 def clean_users(spark: SparkSession, d: str) -> DataFrame:
+    """League members renamed to owners, with missing team names filled."""
     return flatten.clean_users(_feed(spark, d, "league_users"))
 
 
 def player_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Catalogue rows conformed into player profiles."""
     return flatten.player_profile(_feed(spark, d, "players"))
 
 
 def draft_board(spark: SparkSession, d: str) -> DataFrame:
+    """Every pick with the player's details as landed."""
     return flatten.draft_board(_feed(spark, d, "draft_picks"))
 
 
@@ -285,53 +317,65 @@ def rosters_dim(spark: SparkSession, d: str) -> DataFrame:
 
 
 def matchup_players_dim(spark: SparkSession, d: str) -> DataFrame:
+    """History of each player's matchup row per league."""
     return history.matchup_players_dim(flatten.matchup_players(_feed(spark, d, "matchups")))
 
 
 def users_dim(spark: SparkSession, d: str) -> DataFrame:
+    """History of league members per league and owner."""
     return history.users_dim(flatten.clean_users(_feed(spark, d, "league_users")))
 
 
 def current_users(spark: SparkSession, d: str) -> DataFrame:
+    """The open version of each league member."""
     return history.current_versions(users_dim(spark, d))
 
 
 def current_players(spark: SparkSession, d: str) -> DataFrame:
+    """The open version of each player."""
     return history.current_versions(history.players_dim(_feed(spark, d, "players")))
 
 
 def latest_player_version_per_week(spark: SparkSession, d: str) -> DataFrame:
+    """The newest catalogue version of each player per season week."""
     return history.latest_per_week(history.players_dim(_feed(spark, d, "players")), ["player_id"])
 
 
 # ---- analytics ---------------------------------------------------------------------------
 
 def standings_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Reported standings against those recomputed from the league's games."""
     return analytics.standings_reconciliation(_feed(spark, d, "rosters"), _feed(spark, d, "matchups"))
 
 
 def playoff_placements(spark: SparkSession, d: str) -> DataFrame:
+    """Final playoff places per league season from the winners bracket."""
     return analytics.playoff_placements(_feed(spark, d, "playoff_brackets"))
 
 
 def player_trend_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Weekly platform-wide adds, drops and net adds per player."""
     return analytics.player_trend_summary(_feed(spark, d, "player_trends"))
 
 
 def transaction_activity(spark: SparkSession, d: str) -> DataFrame:
+    """Roster moves per roster and week."""
     return analytics.transaction_activity(_feed(spark, d, "league_transactions"))
 
 
 def draft_value(spark: SparkSession, d: str) -> DataFrame:
+    """Each pick's slot against the player's season output in that league."""
     drafted = models.draft_results(_feed(spark, d, "draft_picks"), _feed(spark, d, "league_users"))
     return analytics.draft_value(drafted, _performances(spark, d))
 
 
 def approx_player_roster_share(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate number and share of leagues rostering each player each week."""
     return analytics.approx_player_roster_share(_feed(spark, d, "rosters"))
 
 
 def approx_score_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate median and 90th percentile of team scores per season week."""
     return analytics.approx_score_quantiles(_feed(spark, d, "matchups"))
 
 
