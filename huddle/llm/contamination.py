@@ -10,6 +10,7 @@ every executor, in blocks of bounded size.
 from __future__ import annotations
 
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -30,7 +31,7 @@ def word_hashes(text: Column) -> Column:
 
 def _seeds(hashed: DataFrame) -> DataFrame:
     """One row per word position ``at`` and mask whose words lie within the text."""
-    places = hashed.where(F.size("hashes") >= SPAN).withColumn("at", F.explode(F.sequence(F.lit(0), F.size("hashes") - SPAN)))
+    places = hashed.withColumn("at", F.explode(F.when(F.size("hashes") >= SPAN, F.sequence(F.lit(0), F.size("hashes") - SPAN))))
     seeds = F.array(*(F.xxhash64(F.lit(k), *(F.get("hashes", F.col("at") + o) for o in mask)) for k, mask in enumerate(MASKS)))
     return places.withColumn("seed", F.explode(seeds))
 
@@ -59,8 +60,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
         texts = docs.select(F.col(f"`{id_col}`").alias("id"), word_hashes(F.col(f"`{text_col}`")).alias("hashes"))
         hits = _seeds(texts).join(F.broadcast(some), "seed")
         start = F.col("at") - F.col("back")
-        there = F.slice("hashes", F.greatest(start, F.lit(0)) + 1, F.size("expected"))
-        same = F.aggregate(F.zip_with(there, "expected", lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
+        # Spelled out word by word, so that Spark compiles the comparison into the same loop as the join.
+        same = reduce(add, (F.when(F.get("hashes", start + k) == F.get("expected", F.lit(k)), 1).otherwise(0) for k in range(WINDOW)))
         found.append(hits.where(start >= 0)
                      .select("id", "item", (F.col("at") - F.col("item_at")).alias("first_word"), same.alias("same"), F.size("expected").alias("of"))
                      .where(F.col("same") >= F.ceil(F.col("of") * MATCHING)))

@@ -24,6 +24,7 @@ from huddle.llm.gray_index import ALL, GrayTree, gray_rank, join_groups
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 WORDS_AT_ONCE = 50_000
 GROUP_ROWS = 200_000
+LEAST_GROUPS = 16  # so that a small table keeps several tasks busy; more groups mean more visits
 QUERIES_AT_ONCE = 10_000
 SEED = 42
 
@@ -75,12 +76,11 @@ def _links(prints: DataFrame, bits: int) -> DataFrame:
 
     ``prints`` has distinct fingerprints (fingerprint, node).
     """
-    spark = prints.sparkSession
     rank = F.col("fingerprint")
     for shift in (1, 2, 4, 8, 16, 32):
         rank = rank.bitwiseXOR(F.shiftrightunsigned(rank, shift))
     signed = rank.bitwiseXOR(F.lit(-(1 << 63)))  # so that signed order is the order of ranks
-    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), prints.count() // GROUP_ROWS)
+    groups = max(LEAST_GROUPS, prints.count() // GROUP_ROWS)
     found = prints.agg(F.percentile_approx(signed, [i / groups for i in range(1, groups)] or [0.5], 20 * groups)).first()[0] or []
     splitters = np.unique((np.array(found, np.int64).view(np.uint64)) ^ np.uint64(1 << 63))
     splitters = splitters[splitters > 0]
