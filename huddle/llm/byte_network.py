@@ -123,17 +123,18 @@ class ByteNetwork:
 
 
 def train(texts: list[bytes], labels: list[str], rounds: int = 240, length: int = 48, batch: int = 256, seed: int = 7) -> ByteNetwork:
-    """Fit a network to labelled texts. Each round takes random stretches, as many of each label."""
+    """Fit a network to labelled texts. Each round takes random stretches, as many of each label.
+
+    Without any text the network has no labels, and stays as it was drawn.
+    """
     names = sorted(set(labels))
-    if not names:
-        raise ValueError("there is no labelled text to learn from")
     random = np.random.default_rng(seed)
     normal = lambda *shape: random.normal(0, 0.4, shape).astype(np.float32)
     net = ByteNetwork(names, normal(2, 3 * UNITS, 256), normal(2, 3 * UNITS, UNITS), normal(len(names), 2 * UNITS), np.zeros((len(names), 1), np.float32))
     by_label = [[np.frombuffer(t.ljust(length, b" "), np.uint8) for t, l in zip(texts, labels) if l == name] for name in names]
     weights = [net.of_byte, net.of_state, net.out, net.bias]
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for k in range(1, rounds + 1):
+    for k in range(1, rounds + 1 if names else 1):
         truth = np.arange(batch) % len(names)
         picked = [by_label[t][random.integers(len(by_label[t]))] for t in truth]
         starts = [random.integers(len(p) - length + 1) for p in picked]

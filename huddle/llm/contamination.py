@@ -10,7 +10,6 @@ every executor, in blocks of bounded size.
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -20,7 +19,8 @@ MASKS = ((0, 1, 2, 5, 6, 7), (0, 1, 2, 3, 5, 7), (0, 2, 3, 5, 6, 7))
 SPAN = 1 + max(m[-1] for m in MASKS)
 WINDOW = 13
 MATCHING = 0.8
-SEEDS_AT_ONCE = 200_000  # rows of about 200 bytes that are broadcast together
+BEFORE = WINDOW - SPAN  # words before a seed that can lie in one window with it
+SEEDS_AT_ONCE = 200_000  # rows of about 250 bytes that are broadcast together
 
 
 def word_hashes(text: Column) -> Column:
@@ -30,9 +30,17 @@ def word_hashes(text: Column) -> Column:
 
 
 def _seeds(hashed: DataFrame) -> DataFrame:
-    """One row per word position ``at`` and mask whose words lie within the text."""
-    places = hashed.withColumn("at", F.explode(F.when(F.size("hashes") >= SPAN, F.sequence(F.lit(0), F.size("hashes") - SPAN))))
-    seeds = F.array(*(F.xxhash64(F.lit(k), *(F.get("hashes", F.col("at") + o) for o in mask)) for k, mask in enumerate(MASKS)))
+    """One row per word position ``at`` and mask whose words lie within the text.
+
+    ``around`` has the words from ``BEFORE`` before the position to the end of its window,
+    null where there is none. The whole text stays behind: a row of a long text is no
+    larger than any other.
+    """
+    padded = hashed.withColumn("hashes", F.concat(F.array_repeat(F.lit(None).cast("long"), BEFORE), "hashes"))
+    positions = F.when(F.size("hashes") >= BEFORE + SPAN, F.sequence(F.lit(0), F.size("hashes") - BEFORE - SPAN))
+    around = F.slice("hashes", F.col("at") + 1, BEFORE + WINDOW)
+    places = padded.withColumn("at", F.explode(positions)).withColumn("around", around).drop("hashes")
+    seeds = F.array(*(F.xxhash64(F.lit(k), *(F.get("around", F.lit(BEFORE + o)) for o in mask)) for k, mask in enumerate(MASKS)))
     return places.withColumn("seed", F.explode(seeds))
 
 
@@ -40,34 +48,32 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
           item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Columns (``id_col``, item, n_places, n_matching, first_word): one row per leaked item and text.
 
-    An item leaks into a text where, around some shared seed, at least four fifths of
-    thirteen words in a row are the same; items shorter than that are compared whole, and
-    items under eight words are too common to tell. ``n_places`` counts such places,
-    ``n_matching`` is the most equal words at one of them, and ``first_word`` is the word
-    of the text at which the item would begin. Null texts hold nothing; repeated rows
-    count together.
+    An item leaks into a text where at least four fifths of thirteen words in a row are the
+    same. Items shorter than that are compared whole, where they share a seed with the
+    text, and items under eight words are too common to tell. ``n_places`` counts the seeds
+    around which that holds, ``n_matching`` is the most equal words at one of them, and
+    ``first_word`` is the word of the text at which the item would begin. Null texts hold
+    nothing; repeated rows count together.
     """
     items = benchmark.select(F.col(f"`{item_col}`").alias("item"), word_hashes(F.col(f"`{item_text_col}`")).alias("hashes"))
-    width = F.least(F.lit(WINDOW), F.size("hashes"))
-    # The compared words begin at the seed, or earlier where the item ends too soon.
-    back = F.greatest(F.lit(0), F.col("at") + width - F.size("hashes"))
-    known = _seeds(items).select("seed", "item", F.col("at").alias("item_at"), back.alias("back"),
-                                 F.slice("hashes", F.col("at") - back + 1, width).alias("expected"))
+    needed = F.ceil(F.least(F.lit(WINDOW), F.size("hashes")) * MATCHING)
+    known = (_seeds(items.withColumn("needed", needed))
+             .select("seed", "item", "needed", F.col("at").alias("item_at"), F.col("around").alias("expected")))
     blocks = 1 + known.count() // SEEDS_AT_ONCE
+    # Hits are rare, so every window around them is tried.
+    equal = F.zip_with("around", "expected", lambda a, b: F.when(a == b, 1).otherwise(0))
+    windows = F.transform(F.sequence(F.lit(0), F.lit(BEFORE)),
+                          lambda s: F.aggregate(F.slice(equal, s + 1, WINDOW), F.lit(0), lambda n, e: n + e))
     found = []
     for block in range(blocks):
-        some = known.where(F.pmod("seed", F.lit(blocks)) == block)
         texts = docs.select(F.col(f"`{id_col}`").alias("id"), word_hashes(F.col(f"`{text_col}`")).alias("hashes"))
-        hits = _seeds(texts).join(F.broadcast(some), "seed")
-        start = F.col("at") - F.col("back")
-        # Spelled out word by word, so that Spark compiles the comparison into the same loop as the join.
-        same = reduce(add, (F.when(F.get("hashes", start + k) == F.get("expected", F.lit(k)), 1).otherwise(0) for k in range(WINDOW)))
-        found.append(hits.where(start >= 0)
-                     .select("id", "item", (F.col("at") - F.col("item_at")).alias("first_word"), same.alias("same"), F.size("expected").alias("of"))
-                     .where(F.col("same") >= F.ceil(F.col("of") * MATCHING)))
+        hits = _seeds(texts).join(F.broadcast(known.where(F.pmod("seed", F.lit(blocks)) == block)), "seed")
+        found.append(hits.select("id", "item", "needed", (F.col("at") - F.col("item_at")).alias("first_word"), F.array_max(windows).alias("same")))
+    # The sums leave out hits with too few equal words. As a filter this would run inside the join, once for every seed.
+    enough = F.col("same") >= F.col("needed")
     return (reduce(DataFrame.union, found).groupBy("id", "item")
-            .agg(F.count("*").alias("n_places"), F.max("same").alias("n_matching"), F.min("first_word").alias("first_word"))
-            .withColumnRenamed("id", id_col))
+            .agg(F.count_if(enough).alias("n_places"), F.max("same").alias("n_matching"), F.min(F.when(enough, F.col("first_word"))).alias("first_word"))
+            .where("n_places > 0").withColumnRenamed("id", id_col))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -20,7 +20,7 @@ def learn(labelled: DataFrame, per_language: int = PER_LANGUAGE, id_col: str = "
     """Train on at most ``per_language`` rows of each language, a stretch of each.
 
     Which rows and where is drawn by a hash of the id, so a rerun learns the same. Rows
-    without text or language do not count.
+    without text or language do not count; if there are no others, no language is learned.
     """
     rows = (columns_of(labelled, id_col, text_col, lang_col).toDF("id", "text", "lang")
             .where("text is not null and text != '' and lang is not null").withColumn("draw", F.xxhash64("id")))
@@ -35,16 +35,16 @@ def predict(docs: DataFrame, model: ByteNetwork, id_col: str = "doc_id", text_co
     """Columns (``id_col``, lang_pred, score) for every row, from every byte of its text.
 
     ``lang_pred`` is a learned language, or ``und`` with score 0 for a null text or one
-    without any letter.
+    without any letter. Where no language was learned it is null for all other texts.
     """
     def run(batches):
-        names = np.array([*model.labels, UNKNOWN], object)
+        names = np.array([*(model.labels or [None]), UNKNOWN], object)
         for batch in by_bytes(batches, 1):
             texts = [t if t and any(map(str.isalpha, t)) else "" for t in batch.column(1).to_pylist()]
-            found = model.probabilities([t.encode() for t in texts])
+            found = model.probabilities([t.encode() for t in texts]) if model.labels else np.zeros((len(texts), 1))
             best = found.argmax(1)
             score = np.clip(found[np.arange(len(best)), best], 0, 1)
-            best[[not t for t in texts]] = len(model.labels)
+            best[[not t for t in texts]] = len(names) - 1
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best], pa.string()), pa.array(score)],
                                              [id_col, "lang_pred", "score"])
 
