@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 from dataclasses import dataclass
 
@@ -50,7 +49,7 @@ DEFAULT_WEIGHTS = RankingWeights()
 
 
 # Bumped whenever a stored table's layout changes, so old tables are never mixed in.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -76,12 +75,19 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in full for it."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files, files.makeQualified(at)
+
+
 def dataset_root(spark: SparkSession, source: str) -> str:
     """Folder holding the tables derived from the landed data at ``source``.
 
-    Each source gets its own folder, named by a hash of its path, so that jobs over
+    Each source gets its own folder, named by a hash of its full path, so that jobs over
     different inputs never mix their outputs and a rerun over the same input finds its
     own checkpoints again.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(hadoop_path(spark, source)[1].toString().encode()).hexdigest()[:12]
     return f"{storage_root(spark)}/huddle/v{LAYOUT_VERSION}/{digest}"

@@ -232,16 +232,9 @@ def weekly_recap(spark: SparkSession, d: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, d: str, league_id: str | None = None, year: int | None = None,
                 week: int | None = None) -> DataFrame:
-    """One league-week's ranking. Without parameters: the latest ranked week of the
-    league with the smallest id, chosen by a join rather than a lookup on the driver."""
-    ranked = _gold(spark, d)
-    if league_id is not None and year is not None and week is not None:
-        return reports.leaderboard(ranked, league_id, year, week)
-    first = ranked.groupBy(LEAGUE).agg(F.max(F.struct(YEAR, WEEK)).alias("k")).orderBy(LEAGUE).limit(1)
-    chosen = first.select(LEAGUE, F.col(f"k.{YEAR}").alias(YEAR), F.col(f"k.{WEEK}").alias(WEEK))
-    rows = ranked.join(chosen, on=[LEAGUE, YEAR, WEEK], how="left_semi")
-    return rows.select("power_rank", "roster_id", "team_name", "owner_name", "power_rank_score",
-                       "power_rank_change", "matchup_outcome_type").orderBy("power_rank", "roster_id")
+    """One league-week's ranking, read from the stored power ranks. Without parameters: the
+    latest ranked week of the league with the smallest id."""
+    return reports.leaderboard(power_ranks(spark, d), league_id, year, week)
 
 
 def rank_history(spark: SparkSession, d: str, league_id: str | None = None) -> DataFrame:
@@ -493,24 +486,33 @@ def api_requests(spark: SparkSession, d: str, year: int | None = None, week: int
 
 def landing_json_roundtrip(spark: SparkSession, d: str) -> DataFrame:
     """Write rosters, matchups, members and the catalogue as landing JSON (one file per
-    pull) into a new run folder and read the rosters back with their declared schema."""
+    pull) into a new run folder, read all four back with their declared schemas, check
+    that nothing was lost or changed, and return the rosters as read."""
     import uuid
 
     from huddle.sources import landing
     root = f"{dataset_root(spark, d)}/landing/{uuid.uuid4().hex}"
     feeds = {"rosters": "rosters", "matchups": "matchups", "league_users": "users", "players": "players"}
+    back = {}
     for feed, endpoint in feeds.items():
-        landing.write_landing(_feed(spark, d, feed), root, endpoint)
-    columns = spark.createDataFrame([], DDL["rosters"]).columns
-    return landing.read_landing(spark, root, "rosters", DDL["rosters"]).select(*columns)
+        source = _feed(spark, d, feed)
+        landing.write_landing(source, root, endpoint)
+        back[feed] = landing.read_landing(spark, root, endpoint, DDL[feed]).select(*source.columns)
+        if landing.content_sum(source) != landing.content_sum(back[feed]):
+            raise ValueError(f"the landed {feed} differ from their source")
+    return back["rosters"]
 
 
 def backfill_player_snapshot(spark: SparkSession, d: str) -> DataFrame:
-    """Catalogue copies for weeks without a pull, appended to the players landing area."""
+    """Catalogue copies for weeks without a pull, appended to the players landing area of
+    this input. A rerun finds the weeks filled and adds nothing. Returns the copies."""
     from huddle.operators.backfill import backfill_snapshot
     from huddle.sources import landing
-    copies = backfill_snapshot(_feed(spark, d, "players"), _feed(spark, d, "matchups"))
-    root = f"{dataset_root(spark, d)}/landing_backfill"
-    stored = copies.checkpoint(eager=True)
-    landing.write_landing(stored, root, "players")
-    return stored
+    root = f"{dataset_root(spark, d)}/landing_area"
+    players = _feed(spark, d, "players")
+    if not tables.table_exists(spark, f"{root}/players/_SUCCESS"):
+        landing.write_landing(players, root, "players")
+    landed = landing.read_landing(spark, root, "players", DDL["players"]).select(*players.columns)
+    landing.write_landing(backfill_snapshot(landed, _feed(spark, d, "matchups")).checkpoint(), root, "players")
+    landed = landing.read_landing(spark, root, "players", DDL["players"]).select(*players.columns)
+    return landed.join(players.select(YEAR, WEEK).distinct(), on=[YEAR, WEEK], how="left_anti").select(*players.columns)

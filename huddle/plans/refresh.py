@@ -7,8 +7,8 @@ Stages, in dependency order:
 * silver: streams over the bronze tables append the flattened facts (standings,
   matchup facts, matchup players, owners, draft pick facts);
 * history: the four Type-2 tables are rebuilt from their append-only logs;
-* models: roster results and player performances are rebuilt for the season weeks whose
-  newest pull is newer than any processed (found from the bronze envelope columns);
+* models: roster results and player performances are rebuilt for the season weeks with
+  rows that no finished run has processed (found by counting the rows of every pull);
   draft results when week-0 data arrived;
 * gold: the power ranks of every league season with such pulls are recomputed from its
   earliest changed week on, continuing from the stored rows before it.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from huddle.config import DEFAULT_WEIGHTS, LEAGUE, TS, WEEK, YEAR, RankingWeights
 from huddle.operators import flatten, history, models
-from huddle.plans.incremental import read_stored, replace_rows, rerank
+from huddle.plans.incremental import missing_weeks, read_stored, replace_rows, rerank
 from huddle.plans.power_ranks import power_ranks
 from huddle.sources import tables
 from huddle.sources.schemas import DDL
@@ -89,32 +89,34 @@ def _pull_group(feed: str) -> list[str]:
 
 
 def pending_pulls(spark: SparkSession, lay: Layout, feed: str) -> DataFrame:
-    """League-weeks (season weeks for the catalogue) whose newest bronze pull is newer
-    than the newest one a finished run processed. Reads only the four envelope columns
-    of the bronze table."""
-    group = _pull_group(feed)
-    newest = (spark.read.schema(DDL[feed]).parquet(lay.bronze(feed))
-              .groupBy(*group).agg(F.max(TS).alias(TS)))
+    """Pulls with more bronze rows than a finished run has processed: new ones, older ones
+    that landed late, and those of which a further file landed. Bronze tables only grow,
+    so a pull without new rows keeps its count. Reads only their envelope columns."""
+    pull = [*_pull_group(feed), TS]
+    landed = (spark.read.schema(DDL[feed]).parquet(lay.bronze(feed))
+              .groupBy(*pull).agg(F.count("*").alias("_rows")))
     done_path = lay.log(f"done_{feed}")
     if tables.table_exists(spark, done_path):
-        done = spark.read.parquet(done_path).groupBy(*group).agg(F.max(TS).alias("_done"))
-        newest = newest.join(done, on=group, how="left").where(
-            F.col("_done").isNull() | (F.col(TS) > F.col("_done"))).drop("_done")
-    return newest
+        done = spark.read.parquet(done_path).groupBy(*pull).agg(F.max("_rows").alias("_done"))
+        landed = landed.join(done, on=pull, how="left").where(
+            F.col("_done").isNull() | (F.col("_rows") > F.col("_done"))).drop("_done")
+    return landed
 
 
 def weekly_refresh(spark: SparkSession, landing: dict[str, str], root: str,
                    weights: RankingWeights = DEFAULT_WEIGHTS,
-                   snapshot_ts: dt.datetime | None = None, full: bool = False) -> DataFrame:
+                   snapshot_ts: dt.datetime | None = None, full: bool = False,
+                   fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Run every stage and return the gold power ranks.
 
     ``landing`` maps each feed to the folder or glob its files land in; ``root`` is
-    the folder for all tables and checkpoints of this deployment.
+    the folder for all tables and checkpoints of this deployment. ``fmt`` and ``options``
+    tell how the landed files are read, e.g. ``json`` with ``landing.JSON_OPTIONS``.
     """
     lay = Layout(root)
     ts = snapshot_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     ingest.await_all([
-        ingest.start_ingest(spark, landing[feed], DDL[feed], lay.bronze(feed), lay.checkpoint(f"bronze_{feed}"))
+        ingest.start_ingest(spark, landing[feed], DDL[feed], lay.bronze(feed), lay.checkpoint(f"bronze_{feed}"), fmt, options)
         for feed in BRONZE_FEEDS])
 
     def bronze(feed: str) -> DataFrame:
@@ -168,7 +170,8 @@ def weekly_refresh(spark: SparkSession, landing: dict[str, str], root: str,
                 only_changed(bronze("league_users"))),
         }
         for path, df in built.items():
-            tables.write_table(df, path, dynamic=not full)
+            # A week can lose all its rows, when a newer pull no longer has them.
+            tables.write_table(df, path, dynamic=not full, replaced=None if full else weeks)
     week0 = pending["draft_picks"].where(F.col(WEEK) == 0).union(
         pending["league_users"].where(F.col(WEEK) == 0)).limit(1).count() > 0
     if full or week0:
@@ -191,9 +194,11 @@ def weekly_refresh(spark: SparkSession, landing: dict[str, str], root: str,
         # A new catalogue pull changes every league playing that week.
         by_catalogue = results.select(LEAGUE, YEAR, WEEK).distinct().join(
             pending["players"].select(YEAR, WEEK), on=[YEAR, WEEK], how="left_semi").select(LEAGUE, YEAR, WEEK)
-        affected = by_league.union(by_catalogue).groupBy(LEAGUE, YEAR).agg(F.min(WEEK).alias("_from"))
-        affected = affected.checkpoint(eager=True)
+        # A run stopped while it replaced gold partitions can have lost rows of any league.
         stored = read_stored(spark, gold_path)
+        lost = missing_weeks(stored, results, perf)
+        affected = by_league.union(by_catalogue).union(lost).groupBy(LEAGUE, YEAR).agg(F.min(WEEK).alias("_from"))
+        affected = affected.checkpoint(eager=True)
         replace_rows(gold_path, stored, rerank(stored, results, perf, affected, weights), affected)
 
     for feed in BRONZE_FEEDS:

@@ -15,7 +15,7 @@ from huddle.config import LEAGUE, LYR, LYWR, WEEK, YEAR
 
 def _fixed2(col) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.format_string("%.2f", c)
+    return F.when(c.isNotNull(), F.format_string("%.2f", c))
 
 
 def _text(col) -> Column:
@@ -56,9 +56,9 @@ def recap_lines(gold: DataFrame) -> DataFrame:
         swaps,
         lambda s: F.concat(
             F.lit("benched "), _text(s["benched_player_name"]), F.lit(" ("),
-            _fixed2(s["benched_player_points"]), F.lit(") for "), _text(s["starter_player_name"]),
-            F.lit(" ("), _fixed2(s["starter_player_points"]), F.lit("), cost "),
-            _fixed2(s["point_opportunity_cost"]))), "; ")))
+            F.coalesce(_fixed2(s["benched_player_points"]), F.lit("-")), F.lit(") for "), _text(s["starter_player_name"]),
+            F.lit(" ("), F.coalesce(_fixed2(s["starter_player_points"]), F.lit("-")), F.lit("), cost "),
+            F.coalesce(_fixed2(s["point_opportunity_cost"]), F.lit("-")))), "; ")))
     could = F.col("couldve_won_with_missed_bench_points")
     impact = (F.when(could.isNull(), F.lit("Impact: won anyway"))
               .when(could, F.lit("Impact: the missed bench points would have won the game"))
@@ -83,11 +83,17 @@ def recap_lines(gold: DataFrame) -> DataFrame:
         F.array(*[F.coalesce(F.col(n), F.lit("")) for n in names]), "\n"))
 
 
-def leaderboard(gold: DataFrame, league_id: str, year: int, week: int) -> DataFrame:
-    """One league-week's ranking, best first. Parameters are bound as literals, never
-    spliced into query text."""
-    rows = gold.where((F.col(LEAGUE) == F.lit(league_id)) & (F.col(YEAR) == F.lit(year))
-                      & (F.col(WEEK) == F.lit(week)))
+def leaderboard(gold: DataFrame, league_id: str | None = None, year: int | None = None,
+                week: int | None = None) -> DataFrame:
+    """One league-week's ranking, best first. What is not given is chosen among the rows
+    that match the rest: the league with the smallest id, and its latest week. An unknown
+    league-week has no rows. Parameters are bound as literals, never spliced into query text."""
+    rows = gold
+    for column, value in ((LEAGUE, league_id), (YEAR, year), (WEEK, week)):
+        rows = rows if value is None else rows.where(F.col(column) == F.lit(value))
+    if None in (league_id, year, week):
+        latest = rows.groupBy(LEAGUE).agg(F.max(F.struct(YEAR, WEEK)).alias("k")).orderBy(LEAGUE).limit(1)
+        rows = rows.join(F.broadcast(latest.select(LEAGUE, "k.*")), on=[LEAGUE, YEAR, WEEK], how="left_semi")
     return rows.select("power_rank", "roster_id", "team_name", "owner_name", "power_rank_score",
                        "power_rank_change", "matchup_outcome_type").orderBy("power_rank", "roster_id")
 

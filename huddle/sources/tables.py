@@ -7,12 +7,10 @@ millions of tiny files) and clustered by league inside each partition.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from huddle.config import LEAGUE, WEEK, YEAR
+from huddle.config import LEAGUE, WEEK, YEAR, hadoop_path
 from huddle.sources.schemas import DDL
 
 
@@ -28,7 +26,8 @@ def stream_path(tables_dir: str, feed: str) -> str:
     through a one-name glob that matches exactly that file.
     """
     path = feed_path(tables_dir, feed)
-    if os.path.isdir(path):
+    files, at = hadoop_path(SparkSession.active(), path)
+    if files.exists(at) and files.getFileStatus(at).isDirectory():
         return path
     return f"{tables_dir.rstrip('/')}/{{{feed}.parquet}}"
 
@@ -39,19 +38,25 @@ def read_feed(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by=(YEAR, WEEK), mode: str = "overwrite",
-                cluster_by=(LEAGUE,), dynamic: bool = True) -> None:
+                cluster_by=(LEAGUE,), dynamic: bool = True, replaced: DataFrame | None = None) -> None:
     """Store a derived table as Parquet, partitioned by ``partition_by``.
 
-    Rows are hash-partitioned by the partition columns before writing so each task
-    writes few files, and sorted by ``cluster_by`` within a file so league filters skip
-    row groups. With ``mode='overwrite'`` only the partitions present in ``df`` are
-    replaced (dynamic partition overwrite), so a partial refresh keeps the others;
-    ``dynamic=False`` replaces the whole table.
+    Rows are brought together by the partition columns before writing, so that there are
+    few files, and adaptive execution splits a season week that is too large for one task.
+    They are sorted by ``cluster_by`` within a file so league filters skip row groups.
+    With ``mode='overwrite'`` only the partitions present in ``df`` are replaced (dynamic
+    partition overwrite), so a partial refresh keeps the others; ``dynamic=False``
+    replaces the whole table.
+
+    ``replaced`` lists partitions to replace even where ``df`` has no rows for them any
+    more. Each gets a blank row, without league, which ``read_table`` leaves out.
     """
     cols = [c for c in partition_by]
     out = df
     if cols:
-        out = out.repartition(*cols)
+        if replaced is not None:
+            out = out.unionByName(replaced.select(*cols).distinct(), allowMissingColumns=True)
+        out = out.hint("rebalance", *map(F.col, cols))
     keep = [c for c in cluster_by if c in df.columns]
     if keep:
         out = out.sortWithinPartitions(*(cols + keep))
@@ -66,10 +71,13 @@ def read_table(spark: SparkSession, path: str, like: DataFrame | None = None,
     """Scan a stored table, restoring the column order (and types) of ``like``.
 
     Partition columns come back last and with inferred types, so callers that need the
-    original layout pass the frame they wrote or the column list.
+    original layout pass the frame they wrote or the column list. Every row of a league
+    table has a league; blank rows only mark emptied partitions.
     """
     if like is not None:
         df = spark.read.schema(like.schema).parquet(path)
+        if LEAGUE in like.columns:
+            df = df.where(F.col(LEAGUE).isNotNull())
         stored = {f.name: f.dataType for f in df.schema.fields}
         return df.select(*[
             F.col(f.name) if stored[f.name].simpleString() == f.dataType.simpleString()
@@ -84,6 +92,5 @@ def read_table(spark: SparkSession, path: str, like: DataFrame | None = None,
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written at ``path`` (its folder exists; a table written
     with dynamic partition overwrite has no commit marker at its root)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    files, at = hadoop_path(spark, path)
+    return files.exists(at)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from huddle.operators import models
 from huddle.plans import power_ranks as gold
 from huddle.plans.refresh import BRONZE_FEEDS, weekly_refresh
+from huddle.sources.landing import content_sum
 from huddle.sources.tables import read_feed
 from tests.helpers import assert_same_rows
 
@@ -63,3 +65,42 @@ def test_refresh_after_a_corrected_repull_equals_full(spark, data_dir, scratch_d
     assert_same_rows(after, expected, KEYS)
     changed = expected[(expected["_league_id"] == league) & (expected["_matchup_week"] == 5)]
     assert len(changed) > 0
+
+
+TABLES = ["tables/roster_results", "tables/player_performances", "tables/draft_results",
+          "history/players_dim", "history/rosters_dim", "history/matchup_players_dim", "history/users_dim"]
+
+
+def test_every_table_takes_up_late_split_and_lost_rows(spark, data_dir, scratch_dir):
+    d = f"{data_dir}/sf0.001"
+    landing = {feed: os.path.join(scratch_dir, "landing", feed) for feed in BRONZE_FEEDS}
+    week = Window.partitionBy("_league_id", "_year", "_matchup_week")
+    late = {
+        "rosters": F.col("_ingested_ts") < F.max("_ingested_ts").over(week),  # older pulls
+        "matchups": (F.col("_matchup_week") == 3) & (F.col("roster_id") % 2 == 1),  # half of each pull
+    }
+    later = {}
+    for feed in BRONZE_FEEDS:
+        rows = read_feed(spark, d, feed).withColumn("late", late.get(feed, F.lit(False)))
+        rows.where("not late").drop("late").write.parquet(landing[feed])
+        later[feed] = rows.where("late").drop("late")
+    root = os.path.join(scratch_dir, "refresh")
+    weekly_refresh(spark, landing, root)
+    assert later["rosters"].count() and later["matchups"].count()
+    for feed in ("rosters", "matchups"):
+        later[feed].write.mode("append").parquet(landing[feed])
+    # Made up for the test: a newer pull of one season week without any roster of its matchups,
+    # and a gold week that a stopped run left without rows.
+    emptied = (read_feed(spark, d, "rosters").where("_year = 2024 and _matchup_week = 8")
+               .withColumns({"roster_id": F.lit(99), "_ingested_ts": F.expr("_ingested_ts + interval 300 days")}))
+    emptied.write.mode("append").parquet(landing["rosters"])
+    shutil.rmtree(f"{root}/tables/power_ranks/_year=2023/_matchup_week=2")
+    after = weekly_refresh(spark, landing, root).toPandas()
+    fresh = os.path.join(scratch_dir, "fresh")
+    assert_same_rows(after, weekly_refresh(spark, landing, fresh).toPandas(), KEYS)
+    assert not len(after[(after["_year"] == 2024) & (after["_matchup_week"] == 8)])
+    for name in TABLES:
+        stored = [spark.read.parquet(f"{r}/{name}") for r in (root, fresh)]
+        if "_league_id" in stored[0].columns:
+            stored = [t.where("_league_id is not null") for t in stored]
+        assert content_sum(stored[0]) == content_sum(stored[1].select(*stored[0].columns)), name
