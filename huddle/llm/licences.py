@@ -44,9 +44,10 @@ def find_licences(docs: DataFrame, known: DataFrame | None = None, id_col: str =
     digests = known.select("licence", F.sha2(_squeezed(canonical(F.col("text"))), 256).alias("digest")).distinct()
     digests = F.broadcast(digests) if bounded else digests  # the built-in list has a few hundred rows
 
-    texts = docs.where(F.col(f"`{text_col}`").isNotNull()).select(F.col(f"`{id_col}`").alias("id"), canonical(F.col(f"`{text_col}`")).alias("text"))
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    whole = texts.where(F.contains("text", F.lit("\n"))).select("id", F.lit(-1).alias("line"), "text")
-    units = lines.select("id", "line", F.trim("text").alias("text")).union(whole.select("id", "line", _squeezed(F.col("text"))))
+    lines = F.transform(F.split(canonical(F.col(f"`{text_col}`")), "\n"), lambda line: F.trim(line))
+    texts = docs.where(F.col(f"`{text_col}`").isNotNull()).select(F.col(f"`{id_col}`").alias("id"), lines.alias("lines"))
+    # The whole text comes first, unless it has only one line.
+    whole = F.when(F.size("lines") > 1, F.array_join(F.filter("lines", lambda line: line != ""), " ")).otherwise("")
+    units = texts.select("id", F.posexplode(F.concat(F.array(whole), "lines")).alias("line", "text"))
     return (units.where("text != ''").withColumn("digest", F.sha2("text", 256)).join(digests, "digest")
-            .select(F.col("id").alias(id_col), "licence", F.when(F.col("line") >= 0, F.col("line") + 1).alias("line")))
+            .select(F.col("id").alias(id_col), "licence", F.when(F.col("line") > 0, F.col("line")).alias("line")))
