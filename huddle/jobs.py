@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from huddle.config import DEFAULT_WEIGHTS, LEAGUE, LYR, LYWR, WEEK, YEAR, RankingWeights, dataset_root
 from huddle.functions import series
-from huddle.operators import analytics, flatten, history, lineup, models, optimal, outcomes
+from huddle.operators import analytics, flatten, forecast, history, lineup, models, optimal, outcomes, playoffs, seasons
 from huddle.operators.pulls import latest_pull_per_week as _latest_pull_per_week
 from huddle.plans import power_ranks as gold
 from huddle.plans import reports
@@ -152,8 +152,7 @@ def position_percentile(spark: SparkSession, d: str) -> DataFrame:
 
 def optimal_lineup_points(spark: SparkSession, d: str) -> DataFrame:
     """Best possible lineup score per roster-week, flex slots included, against the one started."""
-    detail = _detail(spark, d)
-    return optimal.optimal_lineup_points(detail, lineup.roster_points(detail), _feed(spark, d, "leagues"))
+    return optimal.optimal_lineup_points(_detail(spark, d), _feed(spark, d, "leagues"))
 
 
 # ---- week results and series -------------------------------------------------------------
@@ -362,6 +361,33 @@ def draft_value(spark: SparkSession, d: str) -> DataFrame:
     return analytics.draft_value(drafted, _performances(spark, d))
 
 
+def bracket_paths(spark: SparkSession, d: str) -> DataFrame:
+    """Each roster's path through its playoff brackets, match by match."""
+    return playoffs.bracket_paths(_feed(spark, d, "playoff_brackets"))
+
+
+def title_odds(spark: SparkSession, d: str) -> DataFrame:
+    """Each playoff roster's chance of the title, from its power score before the playoffs."""
+    return playoffs.title_odds(_feed(spark, d, "playoff_brackets"), _feed(spark, d, "leagues"), _gold(spark, d))
+
+
+def owner_history(spark: SparkSession, d: str) -> DataFrame:
+    """All-time record of every owner across the linked seasons of a league."""
+    return seasons.owner_history(_feed(spark, d, "leagues"), _feed(spark, d, "rosters"), _feed(spark, d, "matchups"),
+                                 _feed(spark, d, "playoff_brackets"))
+
+
+def acquisition_value(spark: SparkSession, d: str) -> DataFrame:
+    """What each waiver, free-agent or trade pickup brought its roster."""
+    return seasons.acquisition_value(_feed(spark, d, "league_transactions"), _performances(spark, d))
+
+
+def player_points_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Each player's points next week, forecast from form, draft position and add/drop trends."""
+    drafted = models.draft_results(_feed(spark, d, "draft_picks"), _feed(spark, d, "league_users"))
+    return forecast.player_points_forecast(_performances(spark, d), drafted, player_trend_summary(spark, d))
+
+
 def approx_player_roster_share(spark: SparkSession, d: str) -> DataFrame:
     """Approximate number and share of leagues rostering each player each week."""
     return analytics.approx_player_roster_share(_feed(spark, d, "rosters"))
@@ -408,6 +434,7 @@ bronze_drafts = _bronze_job("drafts")
 bronze_transactions = _bronze_job("league_transactions")
 bronze_brackets = _bronze_job("playoff_brackets")
 bronze_player_trends = _bronze_job("player_trends")
+bronze_leagues = _bronze_job("leagues")
 
 
 def _silver(spark: SparkSession, d: str, feed: str, name: str, transform) -> DataFrame:

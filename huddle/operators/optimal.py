@@ -1,59 +1,67 @@
 """Best possible lineup per roster-week, flex slots included.
 
-Spark prepares each roster-week's candidates: players with a known position and score,
-trimmed per position to as many as the league's lineup has slots, so a row never holds
-more than the lineup can use. The exact assignment then runs per row in a vectorised
-``mapInPandas`` helper (``huddle.functions.lineup_solver``), in integer cents.
+Players are taken from the best score down. One is taken if everybody taken so far still
+finds a slot, which holds if no set of positions has more players than slots open to it.
+Choosing like this gives the greatest total.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import combinations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from huddle.config import LEAGUE, LYW, LYWR, WEEK, YEAR
-from huddle.functions import ship_by_value
-from huddle.functions.lineup_solver import NOT_STARTING, best_lineup_cents
+from huddle.config import LYW, LYWR
+from huddle.functions.points import POINTS, as_double, exact, exact_sum
 from huddle.operators.pulls import latest_pull
 
-ship_by_value("huddle.functions.lineup_solver", __name__)
-
-
-def lineup_slots(leagues: DataFrame) -> DataFrame:
-    """Starting slots of each league-week, from the newest league pull of that week."""
-    newest = latest_pull(leagues, copies_key=[])
-    return newest.select(*LYW, F.filter("roster_positions", lambda s: ~s.isin(*NOT_STARTING)).alias("slots"))
-
-
-def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        best = [best_lineup_cents(list(slots) if slots is not None else [],
-                                  list(pos) if pos is not None else [],
-                                  list(cents) if cents is not None else [])
-                for slots, pos, cents in zip(pdf["slots"], pdf["positions"], pdf["cents"])]
-        yield pdf[LYWR + ["starter_points"]].assign(
-            optimal_cents=pd.Series(best, dtype="int64", index=pdf.index))
-
-
-def optimal_lineup_points(detail: DataFrame, points: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Per roster-points row with known lineup slots: the best possible starting score,
-    the actual starter score and the gap between them."""
-    slots = lineup_slots(leagues)
-    usable = detail.where(F.col("player_position").isNotNull() & F.col("player_points").isNotNull()).select(
-        *LYWR, "player_position", (F.col("player_points").cast("decimal(18,2)") * 100).cast("long").alias("cents"))
-    depth = Window.partitionBy(*LYWR, "player_position").orderBy(F.col("cents").desc())
-    trimmed = (usable.join(slots.select(*LYW, F.size("slots").alias("_n")), on=LYW, how="inner")
-               .withColumn("_rk", F.row_number().over(depth)).where(F.col("_rk") <= F.col("_n")))
-    candidates = trimmed.groupBy(*LYWR).agg(
-        F.collect_list("player_position").alias("positions"), F.collect_list("cents").alias("cents"))
-    rows = (points.select(*LYWR, "starter_points").join(slots, on=LYW, how="inner")
-            .join(candidates, on=LYWR, how="left"))
-    out = rows.select(*LYWR, "starter_points", "slots", "positions", "cents").mapInPandas(
-        _solve, f"{LEAGUE} string, {YEAR} int, {WEEK} int, roster_id int, starter_points double, "
-                "optimal_cents long")
-    optimal = (F.col("optimal_cents").cast("decimal(18,2)") / 100).cast("decimal(18,2)")
-    return out.select(*LYWR, "starter_points", optimal.cast("double").alias("optimal_points"),
-                      (optimal - F.col("starter_points").cast("decimal(18,2)")).cast("double").alias("optimal_gap"))
+#: Positions that some slot takes together; no slot takes players of two groups.
+GROUPS = (("QB", "RB", "WR", "TE"), ("K",), ("DEF",), ("DL", "LB", "DB"))
+FLEX = {
+    "FLEX": ("RB", "WR", "TE"),
+    "WRRB_FLEX": ("RB", "WR"),
+    "REC_FLEX": ("WR", "TE"),
+    "SUPER_FLEX": ("QB", "RB", "WR", "TE"),
+    "IDP_FLEX": ("DL", "LB", "DB"),
+}
+ACCEPTS = {position: (position,) for group in GROUPS for position in group} | FLEX
+
+
+def slot_limits(slots: Column) -> Column:
+    """How many players each set of positions can place in ``slots`` (unknown slots take nobody)."""
+    sets = [s for group in GROUPS for n in range(1, len(group) + 1) for s in combinations(group, n)]
+    slots = F.coalesce(slots, F.array().cast("array<string>"))
+
+    def room(positions: tuple[str, ...]) -> Column:
+        open_to = [slot for slot, takes in ACCEPTS.items() if set(takes) & set(positions)]
+        return F.size(F.filter(slots, lambda s: s.isin(open_to)))
+
+    return F.array(*[F.struct(F.array(*map(F.lit, s)).alias("positions"), room(s).alias("room")) for s in sets])
+
+
+def best_total(players: Column, limits: Column) -> Column:
+    """Greatest exact sum of ``players`` (points, position) that the limits let play at once."""
+    def take(chosen: Column, player: Column) -> Column:
+        fits = F.forall(limits, lambda limit: ~F.array_contains(limit["positions"], player["position"]) | (
+            F.size(F.filter(chosen["positions"], lambda p: F.array_contains(limit["positions"], p))) < limit["room"]))
+        more = F.struct((chosen["total"] + player["points"]).cast(POINTS).alias("total"),
+                        F.concat(chosen["positions"], F.array(player["position"])).alias("positions"))
+        return F.when(fits, more).otherwise(chosen)
+
+    nobody = F.struct(F.lit(0).cast(POINTS).alias("total"), F.array().cast("array<string>").alias("positions"))
+    return F.aggregate(F.sort_array(players, asc=False), nobody, take, lambda chosen: chosen["total"])
+
+
+def optimal_lineup_points(detail: DataFrame, leagues: DataFrame) -> DataFrame:
+    """Per roster-week of lineup detail whose league-week has known slots: the score of the
+    started lineup, the best possible one and the gap between them."""
+    limits = latest_pull(leagues, copies_key=[]).select(*LYW, slot_limits(F.col("roster_positions")).alias("limits"))
+    # Players without points cannot raise a total.
+    useful = F.col("player_position").isin([p for group in GROUPS for p in group]) & (F.col("player_points") > 0)
+    player = F.struct(exact("player_points").alias("points"), F.col("player_position").alias("position"))
+    lineups = detail.groupBy(*LYWR).agg(exact_sum("player_points", F.col("is_starter")).alias("started"),
+                                        F.collect_list(F.when(useful, player)).alias("players"))
+    best = lineups.join(limits, on=LYW).select(*LYWR, "started", best_total(F.col("players"), F.col("limits")).alias("best"))
+    return best.select(*LYWR, as_double(F.col("started")).alias("starter_points"), as_double(F.col("best")).alias("optimal_points"),
+                       as_double(F.col("best") - F.col("started")).alias("optimal_gap"))

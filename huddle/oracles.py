@@ -63,6 +63,9 @@ SQL_FILES = {
     "transaction_activity": OPERATORS / "transaction_activity.sql",
     "draft_value": OPERATORS / "draft_value.sql",
     "standings_reconciliation": OPERATORS / "standings_reconciliation.sql",
+    "owner_history": OPERATORS / "owner_history.sql",
+    "acquisition_value": OPERATORS / "acquisition_value.sql",
+    "bracket_paths": OPERATORS / "bracket_paths.sql",
 }
 
 
