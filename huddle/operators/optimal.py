@@ -26,10 +26,12 @@ FLEX = {
     "IDP_FLEX": ("DL", "LB", "DB"),
 }
 ACCEPTS = {position: (position,) for group in GROUPS for position in group} | FLEX
+BIT = {position: 1 << k for k, position in enumerate(p for group in GROUPS for p in group)}
 
 
 def slot_limits(slots: Column) -> Column:
-    """How many players each set of positions can place in ``slots`` (unknown slots take nobody)."""
+    """How many players each set of positions can place in ``slots`` (unknown slots take
+    nobody). A set is a sum of the positions' bits."""
     sets = [s for group in GROUPS for n in range(1, len(group) + 1) for s in combinations(group, n)]
     slots = F.coalesce(slots, F.array().cast("array<string>"))
 
@@ -37,19 +39,24 @@ def slot_limits(slots: Column) -> Column:
         open_to = [slot for slot, takes in ACCEPTS.items() if set(takes) & set(positions)]
         return F.size(F.filter(slots, lambda s: s.isin(open_to)))
 
-    return F.array(*[F.struct(F.array(*map(F.lit, s)).alias("positions"), room(s).alias("room")) for s in sets])
+    return F.array(*[F.struct(F.lit(sum(BIT[p] for p in s)).alias("positions"), room(s).alias("room")) for s in sets])
+
+
+def position_bit(position: Column) -> Column:
+    """The position's bit, null for positions that no slot takes."""
+    return F.try_element_at(F.create_map(*[F.lit(x) for pair in BIT.items() for x in pair]), position)
 
 
 def best_total(players: Column, limits: Column) -> Column:
-    """Greatest exact sum of ``players`` (points, position) that the limits let play at once."""
+    """Greatest exact sum of ``players`` (points, bit of the position) that the limits let play at once."""
     def take(chosen: Column, player: Column) -> Column:
-        fits = F.forall(limits, lambda limit: ~F.array_contains(limit["positions"], player["position"]) | (
-            F.size(F.filter(chosen["positions"], lambda p: F.array_contains(limit["positions"], p))) < limit["room"]))
-        more = F.struct((chosen["total"] + player["points"]).cast(POINTS).alias("total"),
-                        F.concat(chosen["positions"], F.array(player["position"])).alias("positions"))
-        return F.when(fits, more).otherwise(chosen)
+        concerns = lambda limit: limit["positions"].bitwiseAND(player["bit"]) != 0
+        full = F.exists(chosen["limits"], lambda limit: (limit["room"] <= 0) & concerns(limit))
+        left = F.transform(chosen["limits"], lambda limit: F.struct(
+            limit["positions"].alias("positions"), (limit["room"] - concerns(limit).cast("int")).alias("room")))
+        return F.when(full, chosen).otherwise(F.struct((chosen["total"] + player["points"]).cast(POINTS).alias("total"), left.alias("limits")))
 
-    nobody = F.struct(F.lit(0).cast(POINTS).alias("total"), F.array().cast("array<string>").alias("positions"))
+    nobody = F.struct(F.lit(0).cast(POINTS).alias("total"), limits.alias("limits"))
     return F.aggregate(F.sort_array(players, asc=False), nobody, take, lambda chosen: chosen["total"])
 
 
@@ -58,8 +65,9 @@ def optimal_lineup_points(detail: DataFrame, leagues: DataFrame) -> DataFrame:
     started lineup, the best possible one and the gap between them."""
     limits = latest_pull(leagues, copies_key=[]).select(*LYW, slot_limits(F.col("roster_positions")).alias("limits"))
     # Players without points cannot raise a total.
-    useful = F.col("player_position").isin([p for group in GROUPS for p in group]) & (F.col("player_points") > 0)
-    player = F.struct(exact("player_points").alias("points"), F.col("player_position").alias("position"))
+    bit = position_bit(F.col("player_position"))
+    useful = bit.isNotNull() & (F.col("player_points") > 0)
+    player = F.struct(exact("player_points").alias("points"), bit.alias("bit"))
     lineups = detail.groupBy(*LYWR).agg(exact_sum("player_points", F.col("is_starter")).alias("started"),
                                         F.collect_list(F.when(useful, player)).alias("players"))
     best = lineups.join(limits, on=LYW).select(*LYWR, "started", best_total(F.col("players"), F.col("limits")).alias("best"))

@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from huddle.operators.optimal import ACCEPTS, best_total, slot_limits
+from huddle.operators.optimal import ACCEPTS, best_total, position_bit, slot_limits
 
 
 def brute_force(slots, players):
@@ -28,7 +28,7 @@ def test_best_total_matches_brute_force(spark):
         slots = [rng.choice(kinds) for _ in range(rng.randint(0, 5))]
         cases.append((slots, [(rng.randint(1, 3000), rng.choice(["QB", "RB", "WR", "TE", "K", "DL", "DB"])) for _ in range(rng.randint(0, 6))]))
     frame = spark.createDataFrame(cases, "slots array<string>, players array<struct<points:int,position:string>>")
-    players = F.transform("players", lambda p: F.struct((p["points"] / 100).cast("decimal(18,2)").alias("points"), p["position"].alias("position")))
+    players = F.transform("players", lambda p: F.struct((p["points"] / 100).cast("decimal(18,2)").alias("points"), position_bit(p["position"]).alias("bit")))
     found = frame.withColumn("limits", slot_limits(F.col("slots"))).select("slots", "players", best_total(players, F.col("limits")).alias("best"))
     for row in found.collect():
         assert round(row["best"] * 100) == brute_force(row["slots"], row["players"]), row
