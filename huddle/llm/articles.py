@@ -47,7 +47,7 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 
 LONG, SHORT = 200, 70  # characters
 LINKED, LINKED_IN_ARTICLE = 0.2, 0.5  # share of link text
-FEW_STOPS, MANY_STOPS = 0.30, 0.32  # share of stop words
+MANY_STOPS = 0.32  # share of stop words
 
 
 @dataclass
@@ -158,7 +158,20 @@ def _first_label(block: Block) -> bool | None:
     stops = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
     if stops >= MANY_STOPS and size >= LONG:
         return True
-    return None if stops >= FEW_STOPS else False
+    return None  # names, numbers and other languages have few stop words too
+
+
+def _label_without_stop_words(blocks: list[Block], labels: list[bool | None]) -> None:
+    """Make undecided blocks article text where they hold most of the page's text.
+
+    Stop words tell nothing about such a page: it is in a language without a list, full of
+    names and numbers, or made of many small paragraphs.
+    """
+    undecided = [k for k, b in enumerate(blocks) if labels[k] is None and not b.article and len(b.text) >= SHORT]
+    known = sum(len(b.text) for b, label in zip(blocks, labels) if label)
+    if sum(len(blocks[k].text) for k in undecided) > known:
+        for k in undecided:
+            labels[k] = True
 
 
 def main_text(html: str) -> str:
@@ -171,6 +184,7 @@ def main_text(html: str) -> str:
     if any(b.article for b in blocks):
         blocks = [b for b in blocks if b.article]
     labels = [_first_label(b) for b in blocks]
+    _label_without_stop_words(blocks, labels)
     before, after = [], []
     last = None
     for k, label in enumerate(labels):

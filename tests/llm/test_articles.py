@@ -1,4 +1,8 @@
-"""Main text of small pages made up for the test."""
+"""Main text of the table's pages, and of small pages made up for the test."""
+
+import re
+
+import pytest
 
 from huddle.llm import articles
 
@@ -20,6 +24,32 @@ def test_page_without_an_article_element():
     assert articles.main_text(PLAIN) == f"A heading\n{LONG} {MORE}\nA short one.\n{MORE} {LONG}"
 
 
+@pytest.fixture(scope="module")
+def pages(spark, data_dir) -> list[str]:
+    return [r["html"] for r in spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").where("html is not null").collect()]
+
+
+def unmarked(page: str) -> str:
+    """The page with its article in a plain div."""
+    return re.sub(r"<(/?)article\b", r"<\1div", page)
+
+
+def long_blocks(text: str) -> list[str]:
+    return [line for line in text.split("\n") if len(line) >= articles.SHORT]
+
+
+def test_long_paragraphs_stay_without_their_article_element(pages):
+    for page in pages:
+        assert long_blocks(articles.main_text(unmarked(page))) == long_blocks(articles.main_text(page))
+
+
+def test_neighbours_decide_on_long_blocks_with_few_stop_words():
+    names = "Anna Berg, Carl Dahl, Emil Falk, Greta Holm, Ivar Juhl, Karin Lund, Mats Nord, Olga Palm"
+    links = f"<div><a href=x>{LONG}</a></div>"
+    story = f"<div>{LONG} {MORE}</div>"
+    assert articles.main_text(f"<body>{links}<div>{names}</div>{links}{story}<div>{names}</div>{story}</body>") == f"{LONG} {MORE}\n{names}\n{LONG} {MORE}"
+
+
 def test_broken_and_odd_pages(spark):
     pages = ["", None, "   ", "<", "<p", "<article><p>Open", "a < b", "<script>never closed <p>x</p>", "<article>" + f"<p>{LONG}</p>" * 2000,
              "<div>" * 20_000, "<article><p>&#128512; &bogus; &lt;b&gt; \x00</p></article>"]
