@@ -9,7 +9,7 @@ menus, forms or reader comments, are known by their elements and class names.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from html import unescape
 
 import pyarrow as pa
@@ -58,6 +58,12 @@ class Block:
     article: int  # number of the article element around it, 0 outside
     heading: bool
 
+    @property
+    def weight(self) -> int:
+        """Characters, if the block is long and has few links."""
+        size = len(self.text)
+        return size if size >= SHORT and self.linked <= LINKED * size else 0
+
 
 @dataclass
 class _Place:
@@ -179,10 +185,14 @@ def main_text(html: str) -> str:
 
     Where the page marks its article, blocks outside of it are left out, and the text
     inside it counts unless it is mostly links or stands in a part that is never article.
+    Marks around the lesser part of the text, such as teasers of other articles, are ignored.
     """
     blocks = [b for b in blocks_of(html) if not b.never]
-    if any(b.article for b in blocks):
-        blocks = [b for b in blocks if b.article]
+    marked = [b for b in blocks if b.article]
+    if marked and 2 * sum(b.weight for b in marked) >= sum(b.weight for b in blocks):
+        blocks = marked
+    else:
+        blocks = [replace(b, article=0) for b in blocks]
     labels = [_first_label(b) for b in blocks]
     _label_without_stop_words(blocks, labels)
     before, after = [], []

@@ -50,6 +50,15 @@ def test_neighbours_decide_on_long_blocks_with_few_stop_words():
     assert articles.main_text(f"<body>{links}<div>{names}</div>{links}{story}<div>{names}</div>{story}</body>") == f"{LONG} {MORE}\n{names}\n{LONG} {MORE}"
 
 
+def test_story_outside_of_marked_teasers():
+    teasers = "<article><h3>Next</h3><p><a href=x>Read on</a></p></article>" * 3
+    story = f"<div>{LONG} {MORE}</div><div>{MORE} {LONG}</div>"
+    assert articles.main_text(f"<body>{story}<div><a href=y>{LONG}</a></div>{teasers}</body>") == f"{LONG} {MORE}\n{MORE} {LONG}"
+    card = f"<article><p>{MORE}</p></article>"
+    assert articles.main_text(f"<body>{story}{card}</body>").startswith(f"{LONG} {MORE}\n{MORE} {LONG}")
+    assert articles.main_text(f"<body><article>{story}</article><div>{MORE}</div></body>") == f"{LONG} {MORE}\n{MORE} {LONG}"
+
+
 def test_broken_and_odd_pages(spark):
     pages = ["", None, "   ", "<", "<p", "<article><p>Open", "a < b", "<script>never closed <p>x</p>", "<article>" + f"<p>{LONG}</p>" * 2000,
              "<div>" * 20_000, "<article><p>&#128512; &bogus; &lt;b&gt; \x00</p></article>"]
