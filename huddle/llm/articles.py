@@ -9,7 +9,8 @@ menus, forms or reader comments, are known by their elements and class names.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field, replace
+from collections import Counter
+from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -31,12 +32,15 @@ al como con de del el ella en es esta este fue ha la las lo los más no o para p
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2
 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
-NEVER = frozenset("aside button dialog fieldset footer form label menu nav".split())
+NEVER = frozenset("aside button dialog fieldset footer label menu nav".split())
 #: Words in class names, ids and roles of parts that are not the article.
 NEVER_NAMED = frozenset("""ad ads adslot advert advertisement adverts alert banner breadcrumb breadcrumbs captcha comment comments complementary consent
 cookie cookies copyright dialog disqus footer gdpr login menu modal nav navbar navigation newsletter notice notification pager
 pagination popup promo promoted recommended related replies respond search share sharing sidebar signup social sponsor sponsored
 subscribe toolbar widget""".split())
+#: Words that can stand beside those; with any other, as in "has-sidebar", a name tells about something else.
+BESIDE = frozenset("""area article articles bar block body bottom box button buttons container div entry form global group icons inner item items
+left link links list main message panel post posts primary right section secondary site text title top user wrap wrapper""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)
@@ -57,6 +61,8 @@ class Block:
     never: bool  # in a part that is never article text
     article: int  # number of the article element around it, 0 outside
     heading: bool
+    form: int  # number of the form around it, 0 outside and where the form holds an article element
+    apart: int  # number of the article element around it that stands in a part named as no article, else 0
 
     @property
     def weight(self) -> int:
@@ -71,23 +77,37 @@ class _Place:
 
     name: str
     never: bool
+    barred: bool  # never, and articles inside are no exception
     article: int
+    form: int
+    apart: int
+
+
+def _named_never(rest: str) -> bool:
+    """Whether a whole class name, id or role says that the part is not the article."""
+    for m in NAMED.finditer(rest):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            if not NEVER_NAMED.isdisjoint(words) and words <= NEVER_NAMED | BESIDE:
+                return True
+    return False
 
 
 @dataclass
 class _Reader:
-    places: list[_Place] = field(default_factory=lambda: [_Place("", False, 0)])
+    places: list[_Place] = field(default_factory=lambda: [_Place("", False, False, 0, 0, 0)])
     blocks: list[Block] = field(default_factory=list)
     runs: list[str] = field(default_factory=list)
     linked: int = 0
     links: int = 0
     heading: bool = False
-    articles: int = 0
+    parts: int = 0
+    page_forms: set[int] = field(default_factory=set)  # forms that hold an article element
 
     def close_block(self) -> None:
         if self.runs and (text := " ".join(unescape("".join(self.runs)).split())):
             place = self.places[-1]
-            self.blocks.append(Block(text, self.linked, place.never, place.article, self.heading))
+            self.blocks.append(Block(text, self.linked, place.never, place.article, self.heading, place.form, place.apart))
         self.runs, self.linked = [], 0
 
     def text(self, run: str) -> None:
@@ -106,15 +126,22 @@ class _Reader:
         if name in VOID or rest.endswith("/") or name not in BLOCKS | NEVER:
             return
         above = self.places[-1]
-        words = {w for m in NAMED.finditer(rest) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if rest else ()
-        inside = above.article
-        if name in ("article", "main") and not inside:
-            self.articles += 1
-            inside = self.articles
-        never = above.never or name in NEVER or (name == "header" and not above.article) or not NEVER_NAMED.isdisjoint(words)
-        if name in ("body", "html", "article", "main"):
-            never = above.never  # such names on the whole page say nothing
-        self.places.append(_Place(name, never, inside))
+        place = _Place(name, above.never, above.barred, above.article, above.form, above.apart)
+        self.parts += 1
+        named = bool(rest) and _named_never(rest)
+        if name in ("article", "main"):
+            place.article = above.article or self.parts
+            if above.form:
+                self.page_forms.add(above.form)
+            if above.never and not above.barred and not named:
+                place.never, place.apart = False, self.parts
+        elif name in NEVER or (name == "header" and not above.article):
+            place.never = place.barred = True
+        elif name not in ("body", "html"):  # names on the whole page say nothing
+            place.never = above.never or named
+            if name == "form":
+                place.form = self.parts
+        self.places.append(place)
 
     def close(self, name: str) -> None:
         if name == "a":
@@ -144,6 +171,9 @@ def blocks_of(html: str) -> list[Block]:
             reader.close(name) if tag["end"] else reader.open(name, tag["rest"])
     reader.text(html[at:])
     reader.close_block()
+    for block in reader.blocks:
+        if block.form in reader.page_forms:
+            block.form = 0
     return reader.blocks
 
 
@@ -180,6 +210,23 @@ def _label_without_stop_words(blocks: list[Block], labels: list[bool | None]) ->
             labels[k] = True
 
 
+def _without_side_parts(blocks: list[Block]) -> list[Block]:
+    """Leave out what is never article text.
+
+    A form is left out unless it holds more text than the page has outside of it: then it
+    stands around the page. So is an article element in a part named as no article, such as
+    a reader's comment, unless it holds as much text as the rest.
+    """
+    blocks = [b for b in blocks if not b.never]
+    forms, apart = Counter(), Counter()
+    for b in blocks:
+        forms[b.form] += b.weight
+    blocks = [b for b in blocks if not b.form or 2 * forms[b.form] > forms.total()]
+    for b in blocks:
+        apart[b.apart] += b.weight
+    return [b for b in blocks if not b.apart or apart[b.apart] >= apart[0]]
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line; empty if the page has none.
 
@@ -187,12 +234,13 @@ def main_text(html: str) -> str:
     inside it counts unless it is mostly links or stands in a part that is never article.
     Marks around the lesser part of the text, such as teasers of other articles, are ignored.
     """
-    blocks = [b for b in blocks_of(html) if not b.never]
+    blocks = _without_side_parts(blocks_of(html))
     marked = [b for b in blocks if b.article]
     if marked and 2 * sum(b.weight for b in marked) >= sum(b.weight for b in blocks):
         blocks = marked
     else:
-        blocks = [replace(b, article=0) for b in blocks]
+        for b in blocks:
+            b.article = 0
     labels = [_first_label(b) for b in blocks]
     _label_without_stop_words(blocks, labels)
     before, after = [], []

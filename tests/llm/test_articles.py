@@ -59,6 +59,29 @@ def test_story_outside_of_marked_teasers():
     assert articles.main_text(f"<body><article>{story}</article><div>{MORE}</div></body>") == f"{LONG} {MORE}\n{MORE} {LONG}"
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content has-sidebar"', "div class='page with-comments'", 'div class="page sidebar"', "form id=page",
+                                     'main><div class="page sidebar"'])
+def test_wrappers_around_the_page(pages, wrapper):
+    for page in pages[:50]:
+        wrapped = page.replace("<body>", f"<body><{wrapper}>")
+        assert articles.main_text(wrapped) == articles.main_text(page)
+
+
+def test_form_around_a_page_without_an_article_element():
+    assert articles.main_text(f"<form>{PLAIN}</form>") == articles.main_text(PLAIN)
+
+
+def test_comments_and_small_forms_stay_out():
+    story = f"<article><p>{LONG}</p><p>{MORE}</p></article>"
+    comment = f"<article><p>{MORE}</p></article>"
+    own = f'<article class="comment-body"><p>{LONG} {MORE} {LONG} {MORE}</p></article>'
+    page = f'<main>{story}<div class="comment-list">{comment}{own}{comment}</div><form><p>{LONG}</p></form></main>'
+    assert articles.main_text(page) == f"{LONG}\n{MORE}"
+    sign_up = "<form><p>Sign up</p></form></article>"
+    assert articles.main_text(f'<div class="page sidebar">{story.replace("</article>", sign_up)}</div>') == f"{LONG}\n{MORE}"
+    assert articles.main_text(f"<body>{story}<aside>{own}{comment}</aside><div class=cookie-banner>{LONG}</div></body>") == f"{LONG}\n{MORE}"
+
+
 def test_broken_and_odd_pages(spark):
     pages = ["", None, "   ", "<", "<p", "<article><p>Open", "a < b", "<script>never closed <p>x</p>", "<article>" + f"<p>{LONG}</p>" * 2000,
              "<div>" * 20_000, "<article><p>&#128512; &bogus; &lt;b&gt; \x00</p></article>"]
