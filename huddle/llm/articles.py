@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from math import inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -227,6 +228,19 @@ def _without_side_parts(blocks: list[Block]) -> list[Block]:
     return [b for b in blocks if not b.apart or apart[b.apart] >= apart[0]]
 
 
+def _nearest_decided(blocks: list[Block], labels: list[bool | None]) -> list[tuple[bool | None, float]]:
+    """For each block the last label before it in the same article, and how many blocks away it is."""
+    found, last, away = [], None, inf
+    for k, label in enumerate(labels):
+        if k and blocks[k].article != blocks[k - 1].article:
+            last, away = None, inf
+        away += 1
+        found.append((last, away))
+        if label is not None:
+            last, away = label, 0
+    return found
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line; empty if the page has none.
 
@@ -243,28 +257,18 @@ def main_text(html: str) -> str:
             b.article = 0
     labels = [_first_label(b) for b in blocks]
     _label_without_stop_words(blocks, labels)
-    before, after = [], []
-    last = None
-    for k, label in enumerate(labels):
-        if k and blocks[k].article != blocks[k - 1].article:
-            last = None
-        before.append(last)
-        last = label if label is not None else last
-    last = None
-    for k in range(len(blocks) - 1, -1, -1):
-        if k + 1 < len(blocks) and blocks[k].article != blocks[k + 1].article:
-            last = None
-        after.append(last)
-        last = labels[k] if labels[k] is not None else last
+    before, after = _nearest_decided(blocks, labels), _nearest_decided(blocks[::-1], labels[::-1])[::-1]
     kept = []
-    for block, label, left, right in zip(blocks, labels, before, reversed(after)):
+    for block, label, (left, to_left), (right, to_right) in zip(blocks, labels, before, after):
         if label is None:
             if block.article:  # no neighbour says otherwise: it is the article's own text
                 label = left is not False or right is not False
-            elif block.heading:
-                label = bool(right)
+            elif block.heading:  # belongs to what follows, unless the text before is nearer
+                label = bool(right or (left and to_left < to_right))
+            elif len(block.text) >= SHORT:
+                label = bool(left or right)
             else:
-                label = bool(left and right) or bool((left or right) and len(block.text) >= SHORT)
+                label = bool((left and to_left <= to_right) or (right and to_right <= to_left))
         if label:
             kept.append(block.text)
     return "\n".join(kept)

@@ -82,6 +82,14 @@ def test_comments_and_small_forms_stay_out():
     assert articles.main_text(f"<body>{story}<aside>{own}{comment}</aside><div class=cookie-banner>{LONG}</div></body>") == f"{LONG}\n{MORE}"
 
 
+def test_short_blocks_follow_the_nearest_decided_one():
+    story, links = f"<div>{LONG} {MORE}</div>", f"<div><a href=x>{LONG}</a></div>"
+    page = f"<body><p>By A. B.</p>{story}<h2>Last</h2><p>It ends.</p><p>Here.</p></body>"
+    assert articles.main_text(page) == f"By A. B.\n{LONG} {MORE}\nLast\nIt ends.\nHere."
+    page = f"<body>{links}<p>Far</p><p>Middle</p><p>Near</p>{story}<p>Near</p><p>Far</p>{links}<p>End</p></body>"
+    assert articles.main_text(page) == f"Middle\nNear\n{LONG} {MORE}\nNear"
+
+
 def test_broken_and_odd_pages(spark):
     pages = ["", None, "   ", "<", "<p", "<article><p>Open", "a < b", "<script>never closed <p>x</p>", "<article>" + f"<p>{LONG}</p>" * 2000,
              "<div>" * 20_000, "<article><p>&#128512; &bogus; &lt;b&gt; \x00</p></article>"]
