@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pkgutil import get_data
+
 WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
 WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
 COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
@@ -54,6 +57,10 @@ TEXTS = (
     ("BSD-3-Clause", BSD_GRANT + BSD_NAMES + BSD_WARRANTY),
 )
 
+#: Longer texts, each in a file of its own in ``whole_licences``.
+IN_FILES = ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0")
+END = "END OF TERMS AND CONDITIONS"
+
 #: How notices name each licence.
 NAMES = {
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "Apache 2.0", "Apache-2.0"),
@@ -74,6 +81,24 @@ PHRASES = ("Licensed under {}.", "Released under {}.", "Distributed under {}.",
            "This software is licensed under {}.", "This project is licensed under {}.", "SPDX-License-Identifier: {}")
 
 
+def _long_texts() -> list[tuple[str, str]]:
+    """The texts in files as they circulate.
+
+    Copies differ in whether the advice after the terms is there, in the scheme of web
+    addresses, and in whether a paragraph is one line.
+    """
+    found = []
+    for licence in IN_FILES:
+        text = get_data("huddle.llm", f"whole_licences/{licence}.txt").decode()
+        terms, end, _ = text.partition(END)
+        for part in {text, terms + end, terms}:
+            for scheme in ("http:", "https:"):
+                same = re.sub("https?:", scheme, part)
+                found += [(licence, same), (licence, re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", same))]
+        found.append((licence, text))
+    return found
+
+
 def known_licences() -> list[tuple[str, str]]:
     """Every whole text, and every name of a licence in every phrase that notices use."""
-    return [*TEXTS, *((licence, phrase.format(name)) for licence, names in NAMES.items() for name in names for phrase in PHRASES)]
+    return [*TEXTS, *_long_texts(), *((licence, phrase.format(name)) for licence, names in NAMES.items() for name in names for phrase in PHRASES)]

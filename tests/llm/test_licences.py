@@ -1,7 +1,9 @@
 """Licence texts and notices in many spellings."""
 
+from pkgutil import get_data
+
 from huddle.llm import licences
-from huddle.llm.licence_texts import MIT
+from huddle.llm.licence_texts import IN_FILES, MIT
 
 
 def found(spark, texts, known=None):
@@ -20,6 +22,15 @@ def test_spellings_of_one_text(spark):
     assert [x for x in found(spark, texts) if x[2] is None] == [(0, "MIT", None), (1, "MIT", None), (2, "MIT", None)]
 
 
+def test_long_licences(spark):
+    whole = [get_data("huddle.llm", f"whole_licences/{name}.txt").decode() for name in IN_FILES]
+    apache, gpl = whole[0], whole[2]
+    texts = [*whole, *(t.upper().replace("\n", "\r\n") for t in whole), apache.split("   APPENDIX")[0], apache.replace("[yyyy] [name of copyright owner]", "2001 Anyone"),
+             gpl.replace("https:", "http:"), "\n\n".join(" ".join(p.split()) for p in gpl.split("\n\n")), gpl.replace("You may", "You may not")]
+    expected = [*IN_FILES, *IN_FILES, "Apache-2.0", "Apache-2.0", "GPL-3.0", "GPL-3.0"]
+    assert [x for x in found(spark, texts) if x[2] is None] == [(i, name, None) for i, name in enumerate(expected)]
+
+
 def test_notices_by_line_and_odd_rows(spark):
     texts = [None, "", "\n\n", "Text.\nLicensed under the Apache License, Version 2.0.\nMore.", "licenced under the APACHE licence version 2.0",
              "This is not licensed under the Apache License, Version 2.0.", "word " * 200_000 + "\nReleased under the MIT License.",
