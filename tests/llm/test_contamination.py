@@ -48,12 +48,28 @@ def test_leaks_equal_the_plain_comparison(spark, monkeypatch, at_once):
     assert {r["doc_id"] for r in stay.collect()} == set(range(len(texts))) - {i for i, _ in expected}
 
 
+def test_short_items_with_every_change_that_counts_as_equal(spark):
+    """Items of 1 to 12 words; one more changed word than allowed is no leak."""
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in range(1, 13)}
+    texts, expected = [], set()
+    for n, item in items.items():
+        allowed = n - -(-n * 4 // 5) if n >= 8 else 0
+        for changes in range(allowed + 2):
+            for changed in itertools.combinations(range(n), changes):
+                if changes <= allowed:
+                    expected.add((len(texts), n))
+                texts.append("before it " + " ".join("other" if k in changed else w for k, w in enumerate(item)) + " after")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    assert {(r["doc_id"], r["item"]) for r in contamination.leaks(docs, bench).collect()} == expected
+
+
 def test_odd_rows(spark):
     short, tiny = "one two three four five six seven eight nine", "only a few words"
     bench = spark.createDataFrame([(1, short), (2, tiny), (3, None), (4, ""), (1, short)], "item_id long, text string")
     rows = [(1, "x " + short + " y"), (2, short), (2, short), (3, tiny), (4, None), (5, ""), (None, short), (6, "filler " * 50_000 + short)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {(r["doc_id"], r["item"], r["first_word"]) for r in contamination.leaks(docs, bench).collect()} == {(1, 1, 1), (2, 1, 0), (None, 1, 0), (6, 1, 50_000)}
-    assert {r["doc_id"] for r in contamination.without_leaks(docs, bench).collect()} == {3, 4, 5, None}
+    assert {(r["doc_id"], r["item"], r["first_word"]) for r in contamination.leaks(docs, bench).collect()} == {(1, 1, 1), (2, 1, 0), (3, 2, 0), (None, 1, 0), (6, 1, 50_000)}
+    assert {r["doc_id"] for r in contamination.without_leaks(docs, bench).collect()} == {4, 5, None}
     assert contamination.leaks(docs.limit(0), bench).count() == 0
     assert contamination.leaks(docs, bench.limit(0)).count() == 0
