@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from huddle.llm import articles, contamination, copies, fingerprints, languages, licences, pieces, token_counts, token_files
+from huddle.llm import articles, contamination, copies, fingerprints, languages, licences, manifest, phrases, pieces, quality, token_counts, token_files
 from huddle.llm.shared_files import new_folder
 
 PIECES = "piece_bpe_32k.model"
@@ -84,3 +84,36 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it is over the usual context length."""
     counted = token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer_file(PIECES))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def phrase_mining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proof for every document that it is part of the table, tried on documents of which some were tampered with.
+
+    Tampering is tried out on a fifth of the documents, whose text is put in lower case.
+    """
+    docs = table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = docs.select("doc_id", "source", manifest.digest(*map(F.col, fields), F.col("text")).alias("leaf"),
+                         F.when(tampered, manifest.digest(*map(F.col, fields), copies.lower_ascii(F.col("text")))).alias("other"))
+    proven = manifest.proofs(leaves)
+    return (proven.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+                          manifest.folded(F.coalesce("other", "leaf"), F.col("proof")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document and whether it is good enough to keep.
+
+    Very short and very repetitive documents go in any case, others by the rules whose
+    cutoffs the labelled documents allow.
+    """
+    judged = quality.judge(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                         (~failed & F.col("passed")).alias("kept"))
