@@ -49,7 +49,7 @@ DEFAULT_WEIGHTS = RankingWeights()
 
 
 # Bumped whenever a stored table's layout changes, so old tables are never mixed in.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 _LOCAL_ROOTS: dict[str, str] = {}
 

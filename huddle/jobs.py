@@ -20,6 +20,7 @@ from huddle.operators import analytics, flatten, forecast, history, lineup, mode
 from huddle.operators.pulls import latest_pull_per_week as _latest_pull_per_week
 from huddle.plans import power_ranks as gold
 from huddle.plans import reports
+from huddle.plans.incremental import weekly_template
 from huddle.sources import tables
 from huddle.sources.schemas import DDL
 from huddle.sources.tables import read_feed
@@ -27,6 +28,9 @@ from huddle.streaming import history as history_stream
 from huddle.streaming import ingest, scoreboard
 
 
+RANKED_FEEDS = ("matchups", "rosters", "league_users", "players")
+
+
 def _feed(spark, d, name):
     return read_feed(spark, d, name)
 
@@ -84,7 +88,9 @@ def lineup_detail(spark: SparkSession, d: str) -> DataFrame:
 
 def power_ranks(spark: SparkSession, d: str) -> DataFrame:
     """The gold power-rank table, stored partitioned by year and week."""
-    return _store(spark, _gold(spark, d), d, "power_ranks")
+    stored = _store(spark, _gold(spark, d), d, "power_ranks")
+    tables.mark_current(spark, d, RANKED_FEEDS, f"{dataset_root(spark, d)}/tables/power_ranks")
+    return stored
 
 
 def owner_directory(spark: SparkSession, d: str) -> DataFrame:
@@ -231,9 +237,15 @@ def weekly_recap(spark: SparkSession, d: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, d: str, league_id: str | None = None, year: int | None = None,
                 week: int | None = None) -> DataFrame:
-    """One league-week's ranking, read from the stored power ranks. Without parameters: the
-    latest ranked week of the league with the smallest id."""
-    return reports.leaderboard(power_ranks(spark, d), league_id, year, week)
+    """One league-week's ranking, looked up in the stored power ranks; they are made anew only
+    if feeds have changed since. Without parameters: the latest ranked week of the league
+    with the smallest id."""
+    path = f"{dataset_root(spark, d)}/tables/power_ranks"
+    if tables.is_current(spark, d, RANKED_FEEDS, path):
+        stored = tables.read_table(spark, path, like=spark.createDataFrame([], weekly_template(spark)))
+    else:
+        stored = power_ranks(spark, d)
+    return reports.leaderboard(stored, league_id, year, week)
 
 
 def rank_history(spark: SparkSession, d: str, league_id: str | None = None) -> DataFrame:
@@ -485,7 +497,7 @@ def live_scoreboard_stream(spark: SparkSession, d: str) -> DataFrame:
 # ---- incremental ranking and the whole refresh -------------------------------------------
 
 def extend_power_ranks(spark: SparkSession, d: str) -> DataFrame:
-    """Rank only roster-weeks missing from this input's stored power-rank table."""
+    """Rank what is new or corrected since this input's power-rank table was stored."""
     from huddle.plans.incremental import extend_power_ranks as extend
     path = f"{dataset_root(spark, d)}/tables/power_ranks_incremental"
     return extend(spark, path, _results(spark, d), _performances(spark, d))

@@ -6,7 +6,8 @@ Stages, in dependency order:
   catalogue, draft picks) appends new files to its bronze table;
 * silver: streams over the bronze tables append the flattened facts (standings,
   matchup facts, matchup players, owners, draft pick facts);
-* history: the four Type-2 tables are rebuilt from their append-only logs;
+* history: streams over the bronze and silver tables bring the four Type-2 tables up to date,
+  continuing from the open versions;
 * models: roster results and player performances are rebuilt for the season weeks with
   rows that no finished run has processed (found by counting the rows of every pull);
   draft results when week-0 data arrived;
@@ -28,12 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.config import DEFAULT_WEIGHTS, LEAGUE, TS, WEEK, YEAR, RankingWeights
-from huddle.operators import flatten, history, models
+from huddle.operators import flatten, models
 from huddle.plans.incremental import missing_weeks, read_stored, replace_rows, rerank
 from huddle.plans.power_ranks import power_ranks
 from huddle.sources import tables
 from huddle.sources.schemas import DDL
 from huddle.streaming import ingest
+from huddle.streaming.history import start_history
 
 BRONZE_FEEDS = ("rosters", "matchups", "league_users", "players", "draft_picks")
 # Feeds whose league-weeks feed the power ranks, and the platform-wide catalogue.
@@ -75,6 +77,7 @@ def _silver_jobs(snapshot_ts: dt.datetime):
     }
 
 
+HISTORY_BUCKETS = 16
 # History tables: name -> (log kind, log name, keys, keep the pull time).
 HISTORIES = {
     "players_dim": ("bronze", "players", ["player_id"], False),
@@ -128,23 +131,19 @@ def weekly_refresh(spark: SparkSession, landing: dict[str, str], root: str,
                             lay.checkpoint(f"silver_{name}"))
         for name, (feed, transform) in silver_jobs.items()])
 
-    def silver_schema(name: str) -> DataFrame:
-        feed, transform = silver_jobs[name]
-        return transform(spark.createDataFrame([], DDL[feed]))
-
-    pending = {feed: pending_pulls(spark, lay, feed).checkpoint(eager=True) for feed in BRONZE_FEEDS}
-    anything_new = full or any(p.limit(1).count() > 0 for p in pending.values())
-    # Each weekly pull touches nearly every key of these histories, so they are rebuilt
-    # from their append-only logs in one pass each (see scd2_stream for the per-bucket
-    # streaming variant).
-    for name, (kind, source, keys, keep) in (HISTORIES.items() if anything_new else ()):
+    def changes(kind: str, source: str) -> DataFrame:
         if kind == "bronze":
-            log = bronze(source)
-        else:
-            log = tables.read_table(spark, lay.silver(source), like=silver_schema(source))
-        dim = history.scd2(log, keys, TS, keep_sequence=keep)
-        tables.write_table(dim, lay.history(name), partition_by=(), dynamic=False)
+            return ingest.read_stream(spark, lay.bronze(source), DDL[source])
+        feed, transform = silver_jobs[source]
+        columns = transform(spark.createDataFrame([], DDL[feed])).schema
+        return ingest.read_stream(spark, lay.silver(source), columns)
 
+    ingest.await_all([
+        start_history(spark, changes(kind, source), lay.log(name), lay.history(name), lay.checkpoint(name), keys, TS,
+                      keep_sequence=keep, buckets=HISTORY_BUCKETS)
+        for name, (kind, source, keys, keep) in HISTORIES.items()])
+
+    pending = {feed: pending_pulls(spark, lay, feed).checkpoint(eager=True) for feed in BRONZE_FEEDS}
     weeks = pending["players"].select(YEAR, WEEK)
     for feed in RANKING_FEEDS:
         weeks = weeks.union(pending[feed].select(YEAR, WEEK))
@@ -184,7 +183,7 @@ def weekly_refresh(spark: SparkSession, landing: dict[str, str], root: str,
     if full:
         gold = power_ranks(tables.read_table(spark, stored_results, like=results_like),
                            tables.read_table(spark, stored_perf, like=perf_like), weights)
-        tables.write_table(gold, gold_path, dynamic=False)
+        tables.write_table(gold.withColumn(tables.BUCKET, tables.league_bucket()), gold_path, (YEAR, WEEK, tables.BUCKET), dynamic=False)
     elif changed_weeks:
         results = tables.read_table(spark, stored_results, like=results_like)
         perf = tables.read_table(spark, stored_perf, like=perf_like)

@@ -2,18 +2,32 @@
 
 Feeds are read with their declared schema, never inferred. Derived tables are Parquet,
 partitioned by season and week (never by league: one folder per league-week gives
-millions of tiny files) and clustered by league inside each partition.
+millions of tiny files) and clustered by league inside each partition. Tables that are
+corrected in place also have a fixed number of league buckets below each week, so that a
+correction rewrites the buckets of its leagues instead of the whole week.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from huddle.config import LEAGUE, WEEK, YEAR, hadoop_path
 from huddle.sources.schemas import DDL
 
 
+BUCKET = "_league_bucket"
+LEAGUE_BUCKETS = 16
+
+
+def league_bucket(buckets: int = LEAGUE_BUCKETS) -> Column:
+    """The bucket that holds a league's rows."""
+    return F.pmod(F.xxhash64(LEAGUE), F.lit(buckets)).cast("int")
+
+
 def feed_path(tables_dir: str, feed: str) -> str:
     """Path of a feed under ``tables_dir``: a ``<feed>.parquet`` file or folder."""
     return f"{tables_dir.rstrip('/')}/{feed}.parquet"
@@ -94,3 +108,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     with dynamic partition overwrite has no commit marker at its root)."""
     files, at = hadoop_path(spark, path)
     return files.exists(at)
+
+
+def _source_note(spark: SparkSession, tables_dir: str, feeds: Sequence[str], path: str):
+    """The file in ``path`` that says from which landed files the table was made.
+
+    Landed files are never changed in place: a feed is the same as long as it has the same
+    number of files and bytes and the same time of its latest change at the top.
+    """
+    state = []
+    for feed in feeds:
+        files, at = hadoop_path(spark, feed_path(tables_dir, feed))
+        size = files.getContentSummary(at)
+        state.append((feed, size.getFileCount(), size.getLength(), files.getFileStatus(at).getModificationTime()))
+    return hadoop_path(spark, f"{path}/_made-from-{hashlib.sha256(repr(state).encode()).hexdigest()}")
+
+
+def mark_current(spark: SparkSession, tables_dir: str, feeds: Sequence[str], path: str) -> None:
+    """Note that the table at ``path`` was made from the feeds as they are now. Replacing the table removes the note."""
+    files, note = _source_note(spark, tables_dir, feeds, path)
+    files.create(note, True).close()
+
+
+def is_current(spark: SparkSession, tables_dir: str, feeds: Sequence[str], path: str) -> bool:
+    """Whether the table at ``path`` was made from the feeds as they are now."""
+    files, note = _source_note(spark, tables_dir, feeds, path)
+    return files.exists(note)

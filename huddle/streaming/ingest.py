@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from huddle.config import WEEK, YEAR
 
@@ -36,7 +37,7 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
         query.awaitTermination()
 
 
-def read_stream(spark: SparkSession, source: str, schema: str, fmt: str = "parquet",
+def read_stream(spark: SparkSession, source: str, schema: str | StructType, fmt: str = "parquet",
                 max_files: int | None = 1000, options: dict | None = None) -> DataFrame:
     """A file stream over ``source`` (a folder or glob) with the declared ``schema``.
 
