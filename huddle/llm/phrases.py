@@ -1,7 +1,7 @@
 """Collocations: phrases whose words stand together far more often than apart.
 
 1. Texts become word numbers, in shards of bounded size that are stored once. Counting the
-   words over all shards tells which are frequent; a phrase with any other word is too rare.
+   words over all vocabularies tells which are frequent; a phrase with any other word is too rare.
 2. Every shard counts its sequences of up to five frequent words in an automaton
    (``count_transducer``), which is cut into prefix ranges. Ranges are of equal size by a
    sample, and may split after any word, so no common beginning falls to one task.
@@ -27,6 +27,7 @@ from huddle.llm.shared_files import new_folder
 
 LONGEST = 5
 SHARD_WORDS = 1_000_000
+VOCABULARY_WORDS = 1_000_000  # different words after which the next shard starts a new vocabulary
 RANGE_WORDS = 2_000_000  # of the corpus for each prefix range
 SAMPLES = 50  # sequences of a shard that stand for it when ranges are drawn
 SAMPLED_SHARDS = 2_000
@@ -50,7 +51,7 @@ def words_of(text: bytes):
 
 
 class _Numbers(dict):
-    """Numbers of one language's words; a new word gets the next number of the whole shard."""
+    """Numbers of one language's words; a new word gets the next number of the whole vocabulary."""
 
     def __init__(self, lang: str, names: list[tuple[str, bytes]]):
         super().__init__({BREAK: 0})
@@ -62,55 +63,60 @@ class _Numbers(dict):
         return number
 
 
-class _Shard:
-    """Word numbers from 1, and 0 where a piece ends. Languages have numbers of their own."""
+class _Vocabulary:
+    """Words numbered from 1, each language with words of its own; 0 is where a piece ends."""
 
     def __init__(self):
+        self.id = uuid.uuid4().hex
         self.known: dict[str, _Numbers] = {}
         self.names: list[tuple[str, bytes]] = []
-        self.parts: list[np.ndarray] = []
-        self.size = 0
+        self.counts = np.zeros(1, np.int64)
 
-    def add(self, lang: str, words: list[bytes]) -> None:
+    def numbers(self, lang: str, words: list[bytes]) -> np.ndarray:
         if lang not in self.known:
             self.known[lang] = _Numbers(lang, self.names)
-        known = self.known[lang]
-        self.parts.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
-        self.size += len(words)
+        return np.fromiter(map(self.known[lang].__getitem__, words), np.int32, len(words))
 
-    def row(self, following: list[int]) -> dict:
-        """The shard as a row. Phrases may reach into the words that follow, which are not its own."""
-        tokens = np.concatenate([*self.parts, np.array(following, np.int32)])
+    def shard(self, parts: list[np.ndarray], following: np.ndarray) -> dict:
+        """A shard as a row. Phrases may reach into the words that follow, which are not its own."""
+        tokens = np.concatenate([*parts, following])
         own = len(tokens) - len(following)
-        counts = np.bincount(tokens[:own], minlength=len(self.names) + 1)[1:]
-        return {"shard": uuid.uuid4().hex, "own": own, "size": len(tokens), "tokens": pa.compress(tokens.tobytes(), CODEC, asbytes=True),
-                "langs": [n[0] for n in self.names], "words": [n[1].decode() for n in self.names], "counts": counts.tolist()}
+        counts = np.bincount(tokens[:own], minlength=len(self.names) + 1)
+        counts[:len(self.counts)] += self.counts
+        self.counts = counts
+        return {"vocabulary": self.id, "own": own, "size": len(tokens), "tokens": pa.compress(tokens.tobytes(), CODEC, asbytes=True)}
 
+    def row(self) -> dict:
+        return {"vocabulary": self.id, "langs": [n[0] for n in self.names], "words": [n[1].decode() for n in self.names], "counts": self.counts[1:].tolist()}
 
-SHARD = pa.schema({"shard": pa.string(), "own": pa.int64(), "size": pa.int64(), "tokens": pa.binary(),
+
+SHARD = pa.schema({"vocabulary": pa.string(), "own": pa.int64(), "size": pa.int64(), "tokens": pa.binary(),
                    "langs": pa.list_(pa.string()), "words": pa.list_(pa.string()), "counts": pa.list_(pa.int64())})
 
 
 def _store_shards(docs: DataFrame, folder: str) -> DataFrame:
+    """Rows with the tokens of a shard, and after those of one vocabulary a row with its words."""
     def run(batches):
-        shard = _Shard()
+        row = lambda r: pa.RecordBatch.from_pylist([r], SHARD)
+        vocabulary, parts, size = _Vocabulary(), [], 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for words in words_of((text.as_py() or "").encode()):
                     for at in range(0, len(words), SHARD_WORDS):
-                        if shard.size >= SHARD_WORDS and (len(words) - at >= LONGEST - 1 or words[-1] == BREAK):
+                        if size >= SHARD_WORDS and (len(words) - at >= LONGEST - 1 or words[-1] == BREAK):
                             # The text goes on in the next shard; its next words complete phrases begun here.
-                            own, following = shard.size, words[at:at + LONGEST - 1]
-                            shard.add(lang, following)
-                            ahead = shard.parts.pop().tolist()
-                            shard.size = own
-                            yield pa.RecordBatch.from_pylist([shard.row(ahead)], SHARD)
-                            shard = _Shard()
-                        shard.add(lang, words[at:at + SHARD_WORDS])
-        if shard.size:
-            yield pa.RecordBatch.from_pylist([shard.row([])], SHARD)
-
-    columns = "shard string, own long, size long, tokens binary, langs array<string>, words array<string>, counts array<long>"
+                            yield row(vocabulary.shard(parts, vocabulary.numbers(lang, words[at:at + LONGEST - 1])))
+                            parts, size = [], 0
+                            if len(vocabulary.names) >= VOCABULARY_WORDS:
+                                yield row(vocabulary.row())
+                                vocabulary = _Vocabulary()
+                        parts.append(vocabulary.numbers(lang, words[at:at + SHARD_WORDS]))
+                        size += len(parts[-1])
+        if size:
+            yield row(vocabulary.shard(parts, np.empty(0, np.int32)))
+            yield row(vocabulary.row())
+
+    columns = "vocabulary string, own long, size long, tokens binary, langs array<string>, words array<string>, counts array<long>"
     docs.mapInArrow(run, columns).write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
@@ -122,9 +128,11 @@ def _sequences(shards: DataFrame, codes: DataFrame) -> DataFrame:
             for row in range(batch.num_rows):
                 size, own, tokens = (batch.column(i)[row].as_py() for i in range(3))
                 tokens = np.frombuffer(pa.decompress(tokens, size * 4, CODEC, asbytes=True), np.int32)
-                code = np.zeros(int(tokens.max(initial=0)) + 1, np.int64)
-                if (found := batch.column(3)[row]).is_valid:
-                    code[found.values.field("place").to_numpy()] = found.values.field("code").to_numpy()
+                found = batch.column(3)[row].values
+                place = found.field("place").to_numpy() if found else np.empty(0, np.int64)
+                code = np.zeros(1 + max(tokens.max(initial=0), place.max(initial=0)), np.int64)
+                if found:
+                    code[place] = found.field("code").to_numpy()
                 tokens = np.append(code[tokens], np.zeros(LONGEST - 1, np.int64))
                 sequences = np.lib.stride_tricks.sliding_window_view(tokens, LONGEST)[:own]
                 sequences = sequences[(sequences[:, 0] > 0) & (sequences[:, 1] > 0)]
@@ -134,7 +142,7 @@ def _sequences(shards: DataFrame, codes: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([built.to_bytes()], pa.binary()), pa.array([sample.tolist()], pa.list_(pa.list_(pa.int64())))],
                                                  ["automaton", "sample"])
 
-    coded = shards.select("shard", "size", "own", "tokens").join(codes, "shard", "left")
+    coded = shards.where("tokens is not null").select("vocabulary", "size", "own", "tokens").join(codes, "vocabulary", "left")
     return coded.select("size", "own", "tokens", "codes").mapInArrow(run, "automaton binary, sample array<array<long>>")
 
 
@@ -182,15 +190,16 @@ def count_phrases(docs: DataFrame, least: int = 100, text_col: str = "text", lan
     folder = new_folder(spark, "phrases")
     texts = columns_of(docs, lang_col, text_col).toDF("lang", "text").select(F.coalesce("lang", F.lit("und")), "text")
     shards = _store_shards(texts, f"{folder}/shards")
-    listed = shards.select("shard", F.posexplode(F.arrays_zip("langs", "words", "counts"))).select("shard", F.col("pos") + 1, "col.*").toDF("shard", "place", "lang", "word", "count")
+    listed = (shards.select("vocabulary", F.posexplode(F.arrays_zip("langs", "words", "counts")))
+              .select("vocabulary", F.col("pos") + 1, "col.*").toDF("vocabulary", "place", "lang", "word", "count"))
     listed.groupBy("lang", "word").agg(F.sum("count").alias("f")).withColumn("code", F.monotonically_increasing_id() + 1).write.parquet(f"{folder}/words")
     counted = spark.read.parquet(f"{folder}/words")
     frequent = counted.where(F.col("f") >= least)
 
-    codes = listed.join(frequent.drop("f"), ["lang", "word"]).groupBy("shard").agg(F.collect_list(F.struct("place", "code")).alias("codes"))
+    codes = listed.join(frequent.drop("f"), ["lang", "word"]).groupBy("vocabulary").agg(F.collect_list(F.struct("place", "code")).alias("codes"))
     _sequences(shards, codes).write.parquet(f"{folder}/automata")
     automata = spark.read.parquet(f"{folder}/automata")
-    n_shards, total = shards.agg(F.count("*"), F.sum("own")).first()
+    n_shards, total = shards.agg(F.count("tokens"), F.sum("own")).first()
     drawn = automata.select("sample").sample(min(1.0, SAMPLED_SHARDS / max(n_shards, 1)), seed=1).collect()
     sample = sorted(s for row in drawn for s in row[0])
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (total or 0) // RANGE_WORDS)

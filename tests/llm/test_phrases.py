@@ -44,6 +44,7 @@ ODD = [("en", None), ("en", ""), (None, "Ab ab\tab  AB, ab. ab"), ("en", "ä Ä\
 def test_odd_rows_and_tiny_shards(spark, monkeypatch, shard, ranges):
     monkeypatch.setattr(phrases, "SHARD_WORDS", shard)
     monkeypatch.setattr(phrases, "RANGE_WORDS", ranges)
+    monkeypatch.setattr(phrases, "VOCABULARY_WORDS", shard)
     docs = spark.createDataFrame([(lang, text, 1, "x") for lang, text in ODD], "lang string, text string, words int, phrase string")
     got = phrases.collocations(docs, least=3, top=6)
     assert sorted(map(tuple, got.collect())) == plain(ODD, 3, 6)
