@@ -13,15 +13,17 @@ import hashlib
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType
 
 from huddle.config import storage_root
 from huddle.llm.batches import by_bytes, columns_of, schema_like
 from huddle.llm.shared_files import create, open_file
+from huddle.sources.tables import table_exists
 
 FILE_BYTES = 256 << 20
 RANGE_BYTES = 64 << 10  # that the lowest nodes of the tree cover
+REST_BYTES = 8 << 20  # of what belongs to no record, hashed together
 FAN_OUT = 16
 DATE = "1970-01-01T00:00:00Z"
 
@@ -82,8 +84,9 @@ def _read(index: DataFrame, folder: str, make, name: str, kind) -> DataFrame:
             out = []
             for archive, offset, size in zip(archives, offsets, sizes):
                 if archive != opened:
+                    opened = archive
                     try:
-                        opened, file = archive, open_file(f"{folder}/{archive}")
+                        file = open_file(f"{folder}/{archive}")
                     except FileNotFoundError:
                         file = None
                 data = b""
@@ -114,14 +117,35 @@ def _trees(index: DataFrame, folder: str, height: int) -> list[DataFrame]:
     return levels
 
 
+def _sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Name and size of every archive in a folder; none if there is no such folder."""
+    if not table_exists(spark, folder):
+        return spark.createDataFrame([], "archive string, length long")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("archive"), "length")
+
+
+def _rest(index: DataFrame, left: str, right: str, id_col: str) -> DataFrame:
+    """Index rows, without id, for whatever either replica has after the last record of a file or in a file of its own."""
+    spark = index.sparkSession
+    ends = index.groupBy("archive").agg(F.max(F.col("offset") + F.col("size")).alias("end"))
+    longest = _sizes(spark, left).union(_sizes(spark, right)).groupBy("archive").agg(F.max("length").alias("length"))
+    more = longest.join(ends, "archive", "left").withColumn("end", F.coalesce("end", F.lit(0))).where("length > end")
+    pieces = more.withColumn("offset", F.explode(F.sequence("end", F.col("length") - 1, F.lit(REST_BYTES))))
+    return pieces.select(F.lit(None).cast(index.schema[id_col].dataType).alias(id_col), "archive", "offset",
+                         F.least(F.lit(REST_BYTES), F.col("length") - F.col("offset")).cast("long").alias("size"))
+
+
 def audit(index: DataFrame, left: str, right: str, id_col: str = "page_id") -> DataFrame:
     """Records that differ between two replicas: (``id_col``, archive, offset, size, left_hash, right_hash).
 
-    ``index`` tells where the records lie; ``left`` and ``right`` are folders with the same
-    files. A hash reads ``missing`` where a file, or its end, is not there.
+    ``index`` tells where the records lie; ``left`` and ``right`` are the folders of the
+    replicas. A hash reads ``missing`` where a file, or its end, is not there. Bytes that
+    belong to no record, and files that the index does not have, are compared too; they have no id.
     """
     storage_root(index.sparkSession)
     index = columns_of(index, id_col, "archive", "offset", "size")
+    index = index.union(_rest(index, left, right, id_col)).checkpoint()
     end = index.agg(F.max("offset")).first()[0] or 0
     height = 1 + max(0, math.ceil(math.log(end // RANGE_BYTES + 1, FAN_OUT)))
     ours, theirs = _trees(index, left, height), _trees(index, right, height)

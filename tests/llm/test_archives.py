@@ -39,3 +39,17 @@ def test_no_pages(spark):
     index = archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
     assert archives.read_archives(index, folder).count() == 0
     assert archives.audit(index, folder, folder).count() == 0
+
+
+def test_audit_finds_added_bytes_and_files_in_any_order_of_the_index(spark):
+    pages = spark.createDataFrame([(i, f"u{i}", f"page {i} " * 9) for i in range(90)], "page_id long, url string, html string").repartition(3)
+    left, right = new_folder(spark, "left"), new_folder(spark, "right")
+    index = archives.write_archives(pages, left)
+    os.makedirs(right)
+    names = sorted(os.path.basename(p) for p in glob.glob(f"{left}/*.warc.gz"))
+    for name in names[1:]:
+        open(f"{right}/{name}", "wb").write(open(f"{left}/{name}", "rb").read() + b"added" * (name == names[1]))
+    open(f"{right}/other.warc.gz", "wb").write(b"other")
+    found = archives.audit(index.coalesce(1).sortWithinPartitions("page_id"), left, right).collect()
+    assert {r["page_id"] for r in found if r["page_id"] is not None} == {r["page_id"] for r in index.where(index.archive == names[0]).collect()}
+    assert {(r["archive"], r["left_hash"]) for r in found if r["page_id"] is None} == {(names[1], "missing"), ("other.warc.gz", "missing")}
