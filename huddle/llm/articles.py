@@ -46,6 +46,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<raw>script|style|noscript|template|textarea|select|iframe|object|svg|math|title)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?:/>|>.*?(?:</(?P=raw)\s*>|\Z))
+    |<(?P<control>button|label)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>.*?</(?P=control)\s*>
     |<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>
     |<[!?/a-z][^>]*+>""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)

@@ -104,3 +104,8 @@ def test_broken_and_odd_pages(spark):
     assert texts[10] == "😀 &bogus; <b> \x00"
     assert all(len(t) == n for t, n in found.values())
     assert articles.extract(df.limit(0)).count() == 0
+
+
+def test_buttons_and_labels_have_no_text():
+    html = f"<article><p>{LONG} <button type='a>b'>Go\n<b>now</b></button> and <label for=x>Name</label>after</p></article>"
+    assert articles.main_text(html) == f"{LONG} and after"
