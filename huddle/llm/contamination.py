@@ -13,6 +13,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from huddle.llm.copies import text_digest, without_texts
+
 #: Positions that count, from the first word of a seed. Whichever two of thirteen words in a
 #: row are changed, one of these three finds the place.
 MASKS = ((0, 1, 2, 5, 6, 7), (0, 1, 2, 3, 5, 7), (0, 2, 3, 5, 6, 7))
@@ -90,6 +92,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
             .where("n_places > 0").withColumnRenamed("id", id_col))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark passage, all columns as they were; rows without id stay."""
-    return docs.join(leaks(docs, benchmark, id_col, text_col).select(id_col).distinct(), id_col, "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_text_col: str = "text", least_words: int = WINDOW) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark passage, all columns as they were.
+
+    Only items of ``least_words`` words or more count: shorter ones stand in many texts by chance.
+    """
+    items = benchmark.select(F.monotonically_increasing_id().alias("item_id"), F.col(f"`{item_text_col}`").alias("text"))
+    texts = docs.select(text_digest(F.col(f"`{text_col}`")).alias("digest"), F.col(f"`{text_col}`").alias("text"))
+    found = leaks(texts, items.where(F.size(word_hashes(F.col("text"))) >= least_words), "digest")
+    return without_texts(docs, found.select("digest").distinct(), text_col)

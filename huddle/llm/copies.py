@@ -25,6 +25,16 @@ def lower_ascii(text: Column) -> Column:
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, LETTERS, LETTERS.lower()))
 
 
+def without_texts(docs: DataFrame, texts: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has no digest in the one column of ``texts``, all columns as they were."""
+    return docs.join(texts, text_digest(docs[f"`{text_col}`"]) == texts[0], "left_anti")
+
+
+def text_digest(text: Column) -> Column:
+    """What tells whole texts apart; null counts as empty."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
+
+
 def _fresh(df: DataFrame, name: str) -> str:
     """A column name that ``df`` does not have yet."""
     taken = {c.lower() for c in df.columns}

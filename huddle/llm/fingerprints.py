@@ -13,12 +13,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import LongType
 
 from huddle.config import storage_root
 from huddle.llm.batches import by_bytes, columns_of, schema_like
 from huddle.llm.components import components
+from huddle.llm.copies import text_digest
 from huddle.llm.gray_index import ALL, GrayTree, gray_rank, join_groups
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -124,6 +125,17 @@ def _links(prints: DataFrame, bits: int) -> DataFrame:
             .repartitionById(len(splitters) + 1, F.col("part")).mapInArrow(connect, "a long, b long"))
 
 
+def _groups(prints: DataFrame, ident: Column, bits: int) -> DataFrame:
+    """Add component_id, the smallest ``ident`` reachable over links, to rows with a fingerprint."""
+    # Fingerprints are the nodes, not ids: rows with equal ids need not be near each other.
+    distinct = prints.groupBy("fingerprint").agg(F.min(ident).alias("least")).checkpoint()
+    found = components(_links(distinct.select("fingerprint", F.col("fingerprint").alias("node")), bits))
+    grouped = (distinct.join(found, distinct["fingerprint"] == found["node"], "left")
+               .select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")).checkpoint())
+    of_group = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    return prints.join(grouped.select("fingerprint", "component").join(of_group, "component").drop("component"), "fingerprint")
+
+
 def near_copies(docs: DataFrame, shingle: int = 3, bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Columns (``id_col``, fingerprint, component_id) for every row.
 
@@ -134,16 +146,18 @@ def near_copies(docs: DataFrame, shingle: int = 3, bits: int = 2, id_col: str =
     """
     storage_root(docs.sparkSession)
     prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
-    ident = F.col(f"`{id_col}`").cast("long")
-    distinct = prints.groupBy("fingerprint").agg(F.min(ident).alias("node")).checkpoint()
-    found = components(_links(distinct.where("node is not null"), bits))
-    of_print = (distinct.join(found, "node", "left")
-                .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(of_print, "fingerprint").select(F.col(f"`{id_col}`"), "fingerprint", "component_id")
+    return _groups(prints, F.col(f"`{id_col}`").cast("long"), bits).select(F.col(f"`{id_col}`"), "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 3, bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of their group, all columns as they were; rows without id stay."""
-    found = near_copies(docs, shingle, bits, id_col, text_col)
-    dropped = found.where(F.col(f"`{id_col}`") != F.col("component_id")).select(F.col(f"`{id_col}`"))
-    return docs.join(dropped, id_col, "left_anti")
+    """The rows of ``docs`` whose id is the smallest of their group, all columns as they were.
+
+    Rows without id stay. Of rows with equal ids only those go whose own text is near a text with a smaller id.
+    """
+    storage_root(docs.sparkSession)
+    ident, text = F.col(f"`{id_col}`").cast("long"), F.col(f"`{text_col}`")
+    rows = docs.select(F.struct(ident.alias("id"), text_digest(text).alias("digest")).alias("row"), text.alias("text"))
+    found = _groups(fingerprints(rows, shingle, "row", "text").checkpoint(), F.col("row.id"), bits)
+    dropped = found.where(F.col("row.id") != F.col("component_id")).select("row.*").distinct()
+    same = (docs[f"`{id_col}`"].cast("long") == dropped["id"]) & (text_digest(docs[f"`{text_col}`"]) == dropped["digest"])
+    return docs.join(dropped, same, "left_anti")

@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, StringType
 
 from huddle.llm.batches import by_bytes, columns_of, schema_like
 from huddle.llm.byte_network import ByteNetwork, train
+from huddle.llm.copies import text_digest, without_texts
 
 UNKNOWN = "und"
 PER_LANGUAGE = 400  # rows to learn from; the sample's bound, whatever the size of the table
@@ -51,7 +52,8 @@ def predict(docs: DataFrame, model: ByteNetwork, id_col: str = "doc_id", text_co
     return columns_of(docs, id_col, text_col).mapInArrow(run, schema_like(docs, id_col, lang_pred=StringType(), score=DoubleType()))
 
 
-def with_known_language(docs: DataFrame, model: ByteNetwork, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that are in some language, all columns as they were; rows without id stay."""
-    rejected = predict(docs, model, id_col, text_col).where(F.col("lang_pred") == UNKNOWN)
-    return docs.join(rejected.select(f"`{id_col}`"), id_col, "left_anti")
+def with_known_language(docs: DataFrame, model: ByteNetwork, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is in some language, all columns as they were."""
+    texts = docs.select(text_digest(F.col(f"`{text_col}`")).alias("digest"), F.col(f"`{text_col}`").alias("text"))
+    rejected = predict(texts, model, "digest").where(F.col("lang_pred") == UNKNOWN)
+    return without_texts(docs, rejected.select("digest").distinct(), text_col)

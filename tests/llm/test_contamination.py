@@ -70,6 +70,16 @@ def test_odd_rows(spark):
     rows = [(1, "x " + short + " y"), (2, short), (2, short), (3, tiny), (4, None), (5, ""), (None, short), (6, "filler " * 50_000 + short)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {(r["doc_id"], r["item"], r["first_word"]) for r in contamination.leaks(docs, bench).collect()} == {(1, 1, 1), (2, 1, 0), (3, 2, 0), (None, 1, 0), (6, 1, 50_000)}
-    assert {r["doc_id"] for r in contamination.without_leaks(docs, bench).collect()} == {4, 5, None}
+    assert {r["doc_id"] for r in contamination.without_leaks(docs, bench, least_words=1).collect()} == {4, 5}
     assert contamination.leaks(docs.limit(0), bench).count() == 0
     assert contamination.leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_short_items_and_equal_ids_drop_no_healthy_text(spark):
+    item = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen"
+    bench = spark.createDataFrame([(1, "yes"), (1, item), (2, "of the"), (None, None)], "item_id long, text string")
+    rows = [(1, "yes, of the best"), (1, f"so {item} and so on"), (None, item), (None, "yes"), (2, None), (2, None)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, digest string")
+    stay = contamination.without_leaks(docs, bench)
+    assert stay.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in stay.collect()) == [(0, "yes"), (1, "yes, of the best"), (2, ""), (2, "")]

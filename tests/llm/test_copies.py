@@ -100,3 +100,10 @@ def test_components_of_a_chain_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(120, 90), (7, 7), (300, 300), (0, 1)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 90 for i in [90, *range(100, 160)]}
+
+
+def test_of_equal_ids_only_the_near_copy_goes(spark):
+    long = " ".join(f"word{i}" for i in range(2000))
+    docs = spark.createDataFrame([(1, long), (5, long + " end"), (5, "something else"), (None, long)], "doc_id long, text string")
+    stay = fingerprints.without_near_copies(docs)
+    assert sorted(((r["doc_id"] or 0), r["text"][-9:]) for r in stay.collect()) == [(0, " word1999"), (1, " word1999"), (5, "hing else")]

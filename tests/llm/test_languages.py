@@ -61,3 +61,9 @@ def test_nothing_to_learn_from(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in languages.predict(docs, model).collect()} == {1: None, 2: "und"}
     assert [r["doc_id"] for r in languages.with_known_language(docs, model).collect()] == [1]
     assert languages.predict(docs.limit(0), model).count() == 0
+
+
+def test_of_equal_ids_only_the_text_without_language_goes(spark):
+    docs = spark.createDataFrame([(1, "some words", "en"), (1, None, "en"), (1, "12", "en"), (None, "more words", "de")], "doc_id long, text string, lang string")
+    stay = languages.with_known_language(docs, languages.learn(docs))
+    assert sorted(r["text"] for r in stay.collect()) == ["more words", "some words"]
