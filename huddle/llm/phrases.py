@@ -1,7 +1,11 @@
 """Collocations: phrases whose words stand together far more often than apart.
 
-1. Texts become word numbers, in shards of bounded size that are stored once. Counting the
-   words over all vocabularies tells which are frequent; a phrase with any other word is too rare.
+1. Texts become word numbers, in shards of bounded size that are stored once, with a code for
+   every word: a hash that stands for the word in all shards. Should two words that matter share
+   a code, the shards are made again with other hashes. Counting the words over all
+   vocabularies tells which are frequent; a phrase with any other word is too rare. A bitmap
+   of fixed size tells the shards which codes may be frequent ones. It may let others
+   through, which costs work but changes no result.
 2. Every shard counts its sequences of up to five frequent words in an automaton
    (``count_transducer``), which is cut into prefix ranges. Ranges are of equal size by a
    sample, and may split after any word, so no common beginning falls to one task.
@@ -15,10 +19,14 @@
 from __future__ import annotations
 
 import re
-import uuid
+from array import array
+from collections.abc import Callable
+from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from huddle.llm.batches import columns_of
@@ -32,6 +40,8 @@ RANGE_WORDS = 2_000_000  # of the corpus for each prefix range
 SAMPLES = 50  # sequences of a shard that stand for it when ranges are drawn
 SAMPLED_SHARDS = 2_000
 TEXT_BYTES = 4 << 20  # split into words at once
+BITMAP_BITS = 1 << 26  # of the codes of frequent words
+BITMAP_ROW = 1 << 15  # bits that Spark's bitmap functions put into one row
 BREAK = b"\xff"  # no byte of UTF-8
 LETTERS = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 CLEAN = LETTERS.translate(bytes.maketrans(b"\t.,;:!?\n\x0b\x0c\r", b" " + BREAK * 10))
@@ -50,55 +60,73 @@ def words_of(text: bytes):
     yield [BREAK]
 
 
+def word_code(lang: str, word: bytes, seed: int) -> int:
+    """A positive number of 63 bits that stands for a word of a language in all shards."""
+    return xxhash.xxh64_intdigest(lang.encode() + BREAK + word, seed) >> 1 or 1
+
+
 class _Numbers(dict):
     """Numbers of one language's words; a new word gets the next number of the whole vocabulary."""
 
-    def __init__(self, lang: str, names: list[tuple[str, bytes]]):
+    def __init__(self, lang: str, vocabulary: _Vocabulary):
         super().__init__({BREAK: 0})
-        self.lang, self.names = lang, names
+        self.lang, self.vocabulary = lang, vocabulary
 
     def __missing__(self, word: bytes) -> int:
-        self.names.append((self.lang, word))
-        self[word] = number = len(self.names)
+        self[word] = number = self.vocabulary.add(self.lang, word)
         return number
 
 
 class _Vocabulary:
     """Words numbered from 1, each language with words of its own; 0 is where a piece ends."""
 
-    def __init__(self):
-        self.id = uuid.uuid4().hex
+    def __init__(self, code_of: Callable[[str, bytes], int]):
+        self.code_of = code_of
         self.known: dict[str, _Numbers] = {}
         self.names: list[tuple[str, bytes]] = []
+        self.codes = array("q", [0])
         self.counts = np.zeros(1, np.int64)
 
+    def add(self, lang: str, word: bytes) -> int:
+        self.names.append((lang, word))
+        self.codes.append(self.code_of(lang, word))
+        return len(self.names)
+
     def numbers(self, lang: str, words: list[bytes]) -> np.ndarray:
         if lang not in self.known:
-            self.known[lang] = _Numbers(lang, self.names)
+            self.known[lang] = _Numbers(lang, self)
         return np.fromiter(map(self.known[lang].__getitem__, words), np.int32, len(words))
 
     def shard(self, parts: list[np.ndarray], following: np.ndarray) -> dict:
-        """A shard as a row. Phrases may reach into the words that follow, which are not its own."""
+        """A shard as a row, its words numbered by their place in its own list of codes.
+
+        Phrases may reach into the words that follow, which are not its own."""
         tokens = np.concatenate([*parts, following])
         own = len(tokens) - len(following)
-        counts = np.bincount(tokens[:own], minlength=len(self.names) + 1)
+        counts = np.bincount(tokens[:own], minlength=len(self.codes))
         counts[:len(self.counts)] += self.counts
         self.counts = counts
-        return {"vocabulary": self.id, "own": own, "size": len(tokens), "tokens": pa.compress(tokens.tobytes(), CODEC, asbytes=True)}
+        used = np.bincount(tokens, minlength=len(self.codes)) > 0
+        places = (np.cumsum(used) - 1).astype(np.int32)
+        return {"own": own, "size": len(tokens), "tokens": pa.compress(places[tokens].tobytes(), CODEC, asbytes=True),
+                "codes": np.array(self.codes)[used].tobytes()}
 
     def row(self) -> dict:
-        return {"vocabulary": self.id, "langs": [n[0] for n in self.names], "words": [n[1].decode() for n in self.names], "counts": self.counts[1:].tolist()}
+        return {"words": [{"lang": lang, "word": word.decode(), "code": code, "count": n}
+                          for (lang, word), code, n in zip(self.names, self.codes[1:], self.counts[1:].tolist())]}
 
 
-SHARD = pa.schema({"vocabulary": pa.string(), "own": pa.int64(), "size": pa.int64(), "tokens": pa.binary(),
-                   "langs": pa.list_(pa.string()), "words": pa.list_(pa.string()), "counts": pa.list_(pa.int64())})
+SHARD = pa.schema({"own": pa.int64(), "size": pa.int64(), "tokens": pa.binary(), "codes": pa.binary(),
+                   "words": pa.list_(pa.struct({"lang": pa.string(), "word": pa.string(), "code": pa.int64(), "count": pa.int64()}))})
 
 
-def _store_shards(docs: DataFrame, folder: str) -> DataFrame:
+def _store_shards(docs: DataFrame, folder: str, seed: int) -> DataFrame:
     """Rows with the tokens of a shard, and after those of one vocabulary a row with its words."""
+    code_of = partial(word_code, seed=seed)
+
     def run(batches):
         row = lambda r: pa.RecordBatch.from_pylist([r], SHARD)
-        vocabulary, parts, size = _Vocabulary(), [], 0
+        vocabulary, parts, size = _Vocabulary(code_of), [], 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 for words in words_of((text.as_py() or "").encode()):
@@ -109,32 +137,53 @@ def _store_shards(docs: DataFrame, folder: str) -> DataFrame:
                             parts, size = [], 0
                             if len(vocabulary.names) >= VOCABULARY_WORDS:
                                 yield row(vocabulary.row())
-                                vocabulary = _Vocabulary()
+                                vocabulary = _Vocabulary(code_of)
                         parts.append(vocabulary.numbers(lang, words[at:at + SHARD_WORDS]))
                         size += len(parts[-1])
         if size:
             yield row(vocabulary.shard(parts, np.empty(0, np.int32)))
             yield row(vocabulary.row())
 
-    columns = "vocabulary string, own long, size long, tokens binary, langs array<string>, words array<string>, counts array<long>"
+    columns = "own long, size long, tokens binary, codes binary, words array<struct<lang string, word string, code long, count long>>"
     docs.mapInArrow(run, columns).write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
-def _sequences(shards: DataFrame, codes: DataFrame) -> DataFrame:
+def _count_words(docs: DataFrame, folder: str, least: int) -> tuple[DataFrame, DataFrame]:
+    """The shards, and (lang, word, code, f) of all words.
+
+    No word shares its code with another one if they occur ``least`` times together."""
+    for seed in count():
+        shards = _store_shards(docs, f"{folder}/shards{seed}", seed)
+        listed = shards.where("words is not null").select(F.inline("words"))
+        listed.groupBy("lang", "word", "code").agg(F.sum("count").alias("f")).write.parquet(f"{folder}/words{seed}")
+        counted = docs.sparkSession.read.parquet(f"{folder}/words{seed}")
+        shared = counted.groupBy("code").agg(F.count("*").alias("words"), F.sum("f").alias("f")).where((F.col("words") > 1) & (F.col("f") >= least))
+        if shared.isEmpty():
+            return shards, counted
+
+
+def _bitmap(codes: DataFrame) -> np.ndarray:
+    """A bit for every remainder of a code; at most ``BITMAP_BITS / BITMAP_ROW`` rows are gathered."""
+    bit = codes.select((F.col("code") % BITMAP_BITS).alias("bit"))
+    rows = bit.groupBy(F.expr(f"bit div {BITMAP_ROW}").alias("at")).agg(F.bitmap_construct_agg(F.col("bit") % BITMAP_ROW).alias("bits"))
+    found = np.zeros((BITMAP_BITS // BITMAP_ROW, BITMAP_ROW // 8), np.uint8)
+    for at, bits in rows.collect():
+        found[at] = np.frombuffer(bits, np.uint8)
+    return found.reshape(-1)
+
+
+def _sequences(shards: DataFrame, frequent: np.ndarray) -> DataFrame:
     """One automaton per shard: all sequences of two to five frequent words, with codes for words."""
     def run(batches):
         for batch in batches:
-            for row in range(batch.num_rows):
-                size, own, tokens = (batch.column(i)[row].as_py() for i in range(3))
-                tokens = np.frombuffer(pa.decompress(tokens, size * 4, CODEC, asbytes=True), np.int32)
-                found = batch.column(3)[row].values
-                place = found.field("place").to_numpy() if found else np.empty(0, np.int64)
-                code = np.zeros(1 + max(tokens.max(initial=0), place.max(initial=0)), np.int64)
-                if found:
-                    code[place] = found.field("code").to_numpy()
-                tokens = np.append(code[tokens], np.zeros(LONGEST - 1, np.int64))
-                sequences = np.lib.stride_tricks.sliding_window_view(tokens, LONGEST)[:own]
+            for size, own, tokens, codes in zip(*(batch.column(i) for i in range(4))):
+                tokens = np.frombuffer(pa.decompress(tokens.as_py(), size.as_py() * 4, CODEC, asbytes=True), np.int32)
+                codes = np.frombuffer(codes.as_py(), np.int64)
+                bit = codes % BITMAP_BITS
+                codes = np.where(frequent[bit >> 3] >> (bit & 7) & 1, codes, 0)
+                tokens = np.append(codes[tokens], np.zeros(LONGEST - 1, np.int64))
+                sequences = np.lib.stride_tricks.sliding_window_view(tokens, LONGEST)[:own.as_py()]
                 sequences = sequences[(sequences[:, 0] > 0) & (sequences[:, 1] > 0)]
                 sequences = sequences * np.logical_and.accumulate(sequences > 0, axis=1)
                 built = CountTransducer.build(sequences)
@@ -142,8 +191,8 @@ def _sequences(shards: DataFrame, codes: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([built.to_bytes()], pa.binary()), pa.array([sample.tolist()], pa.list_(pa.list_(pa.int64())))],
                                                  ["automaton", "sample"])
 
-    coded = shards.where("tokens is not null").select("vocabulary", "size", "own", "tokens").join(codes, "vocabulary", "left")
-    return coded.select("size", "own", "tokens", "codes").mapInArrow(run, "automaton binary, sample array<array<long>>")
+    coded = shards.where("tokens is not null").select("size", "own", "tokens", "codes")
+    return coded.mapInArrow(run, "automaton binary, sample array<array<long>>")
 
 
 def _count_ranges(automata: DataFrame, splitters: list[list[int]], least: int) -> DataFrame:
@@ -189,15 +238,10 @@ def count_phrases(docs: DataFrame, least: int = 100, text_col: str = "text", lan
     spark = docs.sparkSession
     folder = new_folder(spark, "phrases")
     texts = columns_of(docs, lang_col, text_col).toDF("lang", "text").select(F.coalesce("lang", F.lit("und")), "text")
-    shards = _store_shards(texts, f"{folder}/shards")
-    listed = (shards.select("vocabulary", F.posexplode(F.arrays_zip("langs", "words", "counts")))
-              .select("vocabulary", F.col("pos") + 1, "col.*").toDF("vocabulary", "place", "lang", "word", "count"))
-    listed.groupBy("lang", "word").agg(F.sum("count").alias("f")).withColumn("code", F.monotonically_increasing_id() + 1).write.parquet(f"{folder}/words")
-    counted = spark.read.parquet(f"{folder}/words")
+    shards, counted = _count_words(texts, folder, least)
     frequent = counted.where(F.col("f") >= least)
 
-    codes = listed.join(frequent.drop("f"), ["lang", "word"]).groupBy("vocabulary").agg(F.collect_list(F.struct("place", "code")).alias("codes"))
-    _sequences(shards, codes).write.parquet(f"{folder}/automata")
+    _sequences(shards, _bitmap(frequent)).write.parquet(f"{folder}/automata")
     automata = spark.read.parquet(f"{folder}/automata")
     n_shards, total = shards.agg(F.count("tokens"), F.sum("own")).first()
     drawn = automata.select("sample").sample(min(1.0, SAMPLED_SHARDS / max(n_shards, 1)), seed=1).collect()

@@ -50,6 +50,14 @@ def test_odd_rows_and_tiny_shards(spark, monkeypatch, shard, ranges):
     assert sorted(map(tuple, got.collect())) == plain(ODD, 3, 6)
 
 
+def test_words_that_share_a_code_get_others(spark, monkeypatch):
+    codes = phrases.word_code
+    monkeypatch.setattr(phrases, "word_code", lambda lang, word, seed: codes(lang, word, seed) if seed else 1 + len(word) % 3)
+    monkeypatch.setattr(phrases, "BITMAP_BITS", phrases.BITMAP_ROW)
+    docs = spark.createDataFrame(ODD, "lang string, text string")
+    assert sorted(map(tuple, phrases.collocations(docs, least=3, top=6).collect())) == plain(ODD, 3, 6)
+
+
 def test_all_documents_of_a_table(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     rows = [(r.lang, r.text) for r in docs.select("lang", "text").collect()]
