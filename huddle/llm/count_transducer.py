@@ -16,10 +16,18 @@ import pyarrow as pa
 CODEC = "zstd"
 
 
+def _small(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes in order, and the rows with places among them; column by column, to save memory."""
+    known = np.unique(np.concatenate([np.unique(column) for column in rows.T]))
+    small = np.empty(rows.shape, np.int32)
+    for i, column in enumerate(rows.T):
+        small[:, i] = np.searchsorted(known, column)
+    return known, small
+
+
 def _order(rows: np.ndarray) -> np.ndarray:
     """Positions that sort the rows. Codes are made small first, so that two numbers hold a row."""
-    known, small = np.unique(rows, return_inverse=True)
-    small = small.reshape(rows.shape)
+    known, small = _small(rows)
     bits = max(1, int(len(known)).bit_length())
     per_key = max(1, 63 // bits)
     keys = []
@@ -74,8 +82,7 @@ class CountTransducer:
 
     def to_bytes(self) -> bytes:
         """The labels of all new states, depth by depth, with the number of states after each."""
-        known, small = np.unique(self.rows, return_inverse=True)
-        small = small.reshape(self.rows.shape)
+        known, small = _small(self.rows)
         arrays = [np.diff(known, prepend=0)]
         above = np.zeros(len(self.rows), bool)
         above[:1] = True

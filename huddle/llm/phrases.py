@@ -83,21 +83,23 @@ class _Vocabulary:
     def __init__(self, code_of: Callable[[str, bytes], int]):
         self.code_of = code_of
         self.known: dict[str, _Numbers] = {}
-        self.names: list[tuple[str, bytes]] = []
+        self.langs: list[str] = []
+        self.words: list[bytes] = []
         self.codes = array("q", [0])
         self.counts = np.zeros(1, np.int64)
 
     def add(self, lang: str, word: bytes) -> int:
-        self.names.append((lang, word))
+        self.langs.append(lang)
+        self.words.append(word)
         self.codes.append(self.code_of(lang, word))
-        return len(self.names)
+        return len(self.words)
 
     def numbers(self, lang: str, words: list[bytes]) -> np.ndarray:
         if lang not in self.known:
             self.known[lang] = _Numbers(lang, self)
         return np.fromiter(map(self.known[lang].__getitem__, words), np.int32, len(words))
 
-    def shard(self, parts: list[np.ndarray], following: np.ndarray) -> dict:
+    def shard(self, parts: list[np.ndarray], following: np.ndarray) -> pa.RecordBatch:
         """A shard as a row, its words numbered by their place in its own list of codes.
 
         Phrases may reach into the words that follow, which are not its own."""
@@ -108,16 +110,18 @@ class _Vocabulary:
         self.counts = counts
         used = np.bincount(tokens, minlength=len(self.codes)) > 0
         places = (np.cumsum(used) - 1).astype(np.int32)
-        return {"own": own, "size": len(tokens), "tokens": pa.compress(places[tokens].tobytes(), CODEC, asbytes=True),
-                "codes": np.array(self.codes)[used].tobytes()}
+        return pa.RecordBatch.from_pylist([{"own": own, "size": len(tokens), "tokens": pa.compress(places[tokens].tobytes(), CODEC, asbytes=True),
+                                            "codes": np.array(self.codes)[used].tobytes()}], SHARD)
 
-    def row(self) -> dict:
-        return {"words": [{"lang": lang, "word": word.decode(), "code": code, "count": n}
-                          for (lang, word), code, n in zip(self.names, self.codes[1:], self.counts[1:].tolist())]}
+    def row(self) -> pa.RecordBatch:
+        """All words with their counts, as a row."""
+        columns = [pa.array(self.langs, pa.string()), pa.array(self.words, pa.binary()).cast(pa.string()), pa.array(np.array(self.codes)[1:]), pa.array(self.counts[1:])]
+        words = pa.ListArray.from_arrays(pa.array([0, len(self.words)], pa.int32()), pa.StructArray.from_arrays(columns, fields=list(WORD)))
+        return pa.RecordBatch.from_arrays([*(pa.nulls(1, t) for t in SHARD.types[:-1]), words], schema=SHARD)
 
 
-SHARD = pa.schema({"own": pa.int64(), "size": pa.int64(), "tokens": pa.binary(), "codes": pa.binary(),
-                   "words": pa.list_(pa.struct({"lang": pa.string(), "word": pa.string(), "code": pa.int64(), "count": pa.int64()}))})
+WORD = pa.struct({"lang": pa.string(), "word": pa.string(), "code": pa.int64(), "count": pa.int64()})
+SHARD = pa.schema({"own": pa.int64(), "size": pa.int64(), "tokens": pa.binary(), "codes": pa.binary(), "words": pa.list_(WORD)})
 
 
 def _store_shards(docs: DataFrame, folder: str, seed: int) -> DataFrame:
@@ -125,7 +129,6 @@ def _store_shards(docs: DataFrame, folder: str, seed: int) -> DataFrame:
     code_of = partial(word_code, seed=seed)
 
     def run(batches):
-        row = lambda r: pa.RecordBatch.from_pylist([r], SHARD)
         vocabulary, parts, size = _Vocabulary(code_of), [], 0
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -133,16 +136,16 @@ def _store_shards(docs: DataFrame, folder: str, seed: int) -> DataFrame:
                     for at in range(0, len(words), SHARD_WORDS):
                         if size >= SHARD_WORDS and (len(words) - at >= LONGEST - 1 or words[-1] == BREAK):
                             # The text goes on in the next shard; its next words complete phrases begun here.
-                            yield row(vocabulary.shard(parts, vocabulary.numbers(lang, words[at:at + LONGEST - 1])))
+                            yield vocabulary.shard(parts, vocabulary.numbers(lang, words[at:at + LONGEST - 1]))
                             parts, size = [], 0
-                            if len(vocabulary.names) >= VOCABULARY_WORDS:
-                                yield row(vocabulary.row())
+                            if len(vocabulary.words) >= VOCABULARY_WORDS:
+                                yield vocabulary.row()
                                 vocabulary = _Vocabulary(code_of)
                         parts.append(vocabulary.numbers(lang, words[at:at + SHARD_WORDS]))
                         size += len(parts[-1])
         if size:
-            yield row(vocabulary.shard(parts, np.empty(0, np.int32)))
-            yield row(vocabulary.row())
+            yield vocabulary.shard(parts, np.empty(0, np.int32))
+            yield vocabulary.row()
 
     columns = "own long, size long, tokens binary, codes binary, words array<struct<lang string, word string, code long, count long>>"
     docs.mapInArrow(run, columns).write.parquet(folder)
@@ -197,11 +200,22 @@ def _sequences(shards: DataFrame, frequent: np.ndarray) -> DataFrame:
 
 def _count_ranges(automata: DataFrame, splitters: list[list[int]], least: int) -> DataFrame:
     """Columns (codes, f) of all sequences counted ``least`` times or more."""
+    def parts_of(automata):
+        parts = [(i, p.to_bytes()) for i, p in enumerate(CountTransducer.union(automata).cut(splitters)) if len(p.rows)]
+        return pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["range", "part"])
+
     def cut(batches):
+        # Automata of one task are united before they are sent, as far as they fit one range.
+        waiting, size = [], 0
         for batch in batches:
             for automaton in batch.column(0):
-                parts = [(i, p.to_bytes()) for i, p in enumerate(CountTransducer.from_bytes(automaton.as_py()).cut(splitters)) if len(p.rows)]
-                yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["range", "part"])
+                waiting.append(CountTransducer.from_bytes(automaton.as_py()))
+                size += len(waiting[-1].rows)
+                if size >= RANGE_WORDS:
+                    yield parts_of(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield parts_of(waiting)
 
     def unite(batches):
         of_range: dict[int, list[CountTransducer]] = {}
