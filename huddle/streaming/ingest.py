@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from huddle.config import WEEK, YEAR
 
 PARTITIONS = (YEAR, WEEK)
+BATCH_BYTES = 64 << 30  # of new files in one micro-batch
 
 
 def start_append(stream: DataFrame, target: str, checkpoint: str,
@@ -38,16 +39,18 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 def read_stream(spark: SparkSession, source: str, schema: str | StructType, fmt: str = "parquet",
-                max_files: int | None = 1000, options: dict | None = None) -> DataFrame:
+                max_files: int | None = None, options: dict | None = None, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """A file stream over ``source`` (a folder or glob) with the declared ``schema``.
 
-    At most ``max_files`` new files go into one micro-batch, so a first run over a large
-    backlog proceeds in bounded batches (each committed to the checkpoint) instead of
-    one huge one.
+    New files of about ``max_bytes`` together go into one micro-batch, so a first run over a
+    large backlog proceeds in bounded batches (each committed to the checkpoint), and many
+    small files still take few of them. ``max_files`` limits their number instead.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load(source)
