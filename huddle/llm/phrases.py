@@ -42,6 +42,7 @@ SAMPLED_SHARDS = 2_000
 TEXT_BYTES = 4 << 20  # split into words at once
 BITMAP_BITS = 1 << 26  # of the codes of frequent words
 BITMAP_ROW = 1 << 15  # bits that Spark's bitmap functions put into one row
+RANKED_PARTS = 64  # of a language's phrases
 BREAK = b"\xff"  # no byte of UTF-8
 LETTERS = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 CLEAN = LETTERS.translate(bytes.maketrans(b"\t.,;:!?\n\x0b\x0c\r", b" " + BREAK * 10))
@@ -301,6 +302,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, covered: in
     score = F.expr("(cast(1000 * a as decimal(19, 0)) * cast(n as decimal(19, 0))) div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))")
     worst = composed.withColumn("score", score).groupBy("lang", "phrase").agg(
         F.first("a").alias("a"), F.first("n").alias("n"), F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    best = Window.partitionBy("lang").orderBy(F.col("cut.score").desc(), F.col("a").desc(), "phrase")
-    return (worst.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # Parts of a language are ranked first, so that only the best of each part meet in one task.
+    order = [F.col("cut.score").desc(), F.col("a").desc(), "phrase"]
+    in_part = Window.partitionBy("lang", F.expr(f"pmod(hash(phrase), {RANKED_PARTS})")).orderBy(*order)
+    best_of_parts = worst.withColumn("rank", F.row_number().over(in_part)).where(F.col("rank") <= top)
+    return (best_of_parts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
