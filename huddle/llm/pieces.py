@@ -23,7 +23,7 @@ from huddle.llm.batches import WordIds, by_bytes, columns_of, list_array, schema
 MARK = "▁"  # stands for a space inside pieces
 ID_BITS = 21
 NONE = np.int64(1 << 50)  # value of a pair that makes no piece
-ROUNDS = 64
+ROUNDS = 64  # over all words at once; the few that are longer go on by themselves
 
 
 class PieceModel:
@@ -48,6 +48,7 @@ class PieceModel:
             symbols[c] = len(texts)
             texts.append(c)
         self.texts = texts
+        self.longest = max(map(len, symbols))
         order = {s: rank for rank, s in enumerate(sorted(set(scores.values()), reverse=True))}
         pairs = {}
         self.one_at_a_time = np.zeros(len(order), bool)
@@ -64,7 +65,6 @@ class PieceModel:
                     pairs[symbols[left] * width + symbols[right]] = value
         self._keys = np.array(sorted(pairs), np.int64)
         self._values = np.array([pairs[k] for k in self._keys.tolist()], np.int64)
-        self._pairs = pairs
         self._of_char = np.arange(0x110000, dtype=np.int64) + len(texts)
         for t, i in symbols.items():
             if len(t) == 1:
@@ -131,35 +131,63 @@ class PieceModel:
             at = np.flatnonzero(fresh & ~last)
             values[at] = self.pair_values(symbols[at], symbols[at + 1])
             values[last] = NONE
-        for name, part in zip(names.tolist(), np.split(symbols, np.cumsum(lengths)[:-1]) if len(names) else ()):
-            rest = np.array(self._merge_one(part.tolist()), np.int64)
-            done.append((np.full(len(rest), name), rest))
+        if len(names):
+            word, symbols = self._merge_long(symbols, values, np.repeat(np.arange(len(names)), lengths))
+            done.append((names[word], symbols))
         word = np.concatenate([w for w, _ in done]) if done else np.empty(0, np.int64)
         symbols = np.concatenate([s for _, s in done]) if done else np.empty(0, np.int64)
         order = np.argsort(word, kind="stable")
         return self._with_bytes(word[order], symbols[order], len(words))
 
-    def _merge_one(self, symbols: list[int]) -> list[int]:
-        """Finish a very long word pair by pair, with a heap, from where the rounds left it."""
-        before, after = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
-
-        def pair(i: int, j: int) -> list[tuple]:
-            value = self._pairs.get(symbols[i] * self.width + symbols[j]) if i >= 0 and j >= 0 else None
-            return [] if value is None else [(value >> ID_BITS, i, j, symbols[i], symbols[j], value)]
-
-        heap = [x for i in range(len(symbols) - 1) for x in pair(i, i + 1)]
-        heapq.heapify(heap)
-        while heap:
-            _, i, j, left, right, value = heapq.heappop(heap)
-            if symbols[i] != left or symbols[j] != right or after[i] != j:
-                continue
-            symbols[i], symbols[j] = value & ((1 << ID_BITS) - 1), -1
-            after[i] = after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-            for x in pair(before[i], i) + pair(i, after[i]):
-                heapq.heappush(heap, x)
-        return [s for s in symbols if s >= 0]
+    def _merge_long(self, symbols: np.ndarray, values: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Finish long words, as the rounds left them, in rounds that touch one rank's pairs only.
+
+        Pairs wait under their rank. Words do not touch each other, so taking the least rank of
+        all takes the least of each word in turn. Returns the word and the symbol of all that stay.
+        """
+        end = len(symbols)  # stands for the symbol beyond either end of a word
+        symbols, values = np.append(symbols, 0), np.append(values, NONE)
+        before, after = np.arange(-1, end), np.arange(1, end + 2)
+        edge = np.flatnonzero(np.diff(word)) + 1
+        before[np.append(0, edge)] = after[np.append(edge, end) - 1] = end
+        stays = np.ones(end, bool)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def wait(at: np.ndarray) -> None:
+            at = at[values[at] != NONE]
+            at = at[np.argsort(values[at], kind="stable")]
+            found, starts = np.unique(values[at] >> ID_BITS, return_index=True)
+            for rank, start, stop in zip(found.tolist(), starts.tolist(), [*starts.tolist()[1:], len(at)]):
+                if rank not in waiting:
+                    waiting[rank] = []
+                    heapq.heappush(ranks, rank)
+                waiting[rank].append(at[start:stop])
+
+        wait(np.arange(end))
+        while ranks:
+            rank = heapq.heappop(ranks)
+            hits = np.unique(np.concatenate(waiting.pop(rank)))
+            hits = hits[values[hits] >> ID_BITS == rank]  # the others have changed since
+            first = np.ones(len(hits), bool)
+            if self.one_at_a_time[rank]:
+                # What follows from a merge stays within a piece's length, so distant merges do not meet.
+                first[1:] = (word[hits[1:]] != word[hits[:-1]]) | (np.diff(hits) >= 2 * self.longest)
+            else:
+                first[1:] = after[hits[:-1]] != hits[1:]
+                places = np.arange(len(hits))
+                first = (places - np.maximum.accumulate(np.where(first, places, 0))) % 2 == 0
+            left, later = hits[first], hits[~first]
+            right = after[left]
+            symbols[left] = values[left] & ((1 << ID_BITS) - 1)
+            values[right], stays[right] = NONE, False
+            after[left] = after[right]
+            before[after[left]] = left
+            changed = np.concatenate([left, before[left]])
+            changed = changed[changed < end]
+            values[changed] = np.where(after[changed] < end, self.pair_values(symbols[changed], symbols[after[changed]]), NONE)
+            wait(np.concatenate([changed, later]))
+        return word[stays], symbols[:-1][stays]
 
     def _with_bytes(self, word: np.ndarray, symbols: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters outside the vocabulary by the ids of their UTF-8 bytes."""

@@ -31,6 +31,17 @@ def test_ids_equal_the_library(spark, library, texts):
     assert [found[i] for i in range(len(texts))] == library.encode(texts)
 
 
+def test_long_texts_without_spaces_equal_the_library(library):
+    draw = random.Random(7)
+    parts = [p for p in PARTS if " " not in p] + ["the", "there", "ation", "er", "e", "re", "s", "st"]
+    model = pieces.load(MODEL)
+    long = ["".join(draw.choice(parts[start:]) for _ in range(15_000)) for start in range(0, len(parts) - 4, 3)]
+    words = [pieces.words_of(text) for text in long]
+    ids, counts = model.encode_words([w for found in words for w in found])
+    assert ids.tolist() == [i for text in long for i in library.encode(text)]
+    assert counts.sum() == len(ids)
+
+
 def test_decoding_equals_the_library_even_for_random_ids(library, texts):
     model = pieces.load(MODEL)
     draw = random.Random(6)
