@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from huddle.config import DEFAULT_WEIGHTS, LEAGUE, LYR, LYWR, WEEK, YEAR, RankingWeights, dataset_root
 from huddle.functions import series
-from huddle.operators import analytics, flatten, forecast, history, lineup, models, optimal, outcomes, playoffs, seasons
+from huddle.operators import analytics, flatten, forecast, history, lineup, models, optimal, outcomes, playoffs, schedules, seasons
 from huddle.operators.pulls import latest_pull_per_week as _latest_pull_per_week
 from huddle.plans import power_ranks as gold
-from huddle.plans import reports
+from huddle.plans import gaps, reports
 from huddle.plans.incremental import weekly_template
 from huddle.sources import tables
 from huddle.sources.schemas import DDL
@@ -272,6 +272,11 @@ def unprocessed_weeks(spark: SparkSession, d: str, cutoff_week: int | None = Non
     return reports.unprocessed_weeks(scored, stored)
 
 
+def ranking_gaps(spark: SparkSession, d: str) -> DataFrame:
+    """Roster-weeks missing from the power ranks, with the landed data they lack."""
+    return gaps.ranking_gaps(*(_feed(spark, d, feed) for feed in RANKED_FEEDS))
+
+
 def distinct_league_weeks(spark: SparkSession, d: str) -> DataFrame:
     """Distinct league-weeks of the matchup feed with their number of pulls."""
     return reports.distinct_league_weeks(_feed(spark, d, "matchups"))
@@ -352,6 +357,11 @@ def standings_reconciliation(spark: SparkSession, d: str) -> DataFrame:
     return analytics.standings_reconciliation(_feed(spark, d, "rosters"), _feed(spark, d, "matchups"))
 
 
+def schedule_swaps(spark: SparkSession, d: str) -> DataFrame:
+    """Each roster's regular-season record on every other roster's schedule."""
+    return schedules.schedule_swaps(_feed(spark, d, "matchups"), _feed(spark, d, "leagues"))
+
+
 def playoff_placements(spark: SparkSession, d: str) -> DataFrame:
     """Final playoff places per league season from the winners bracket."""
     return analytics.playoff_placements(_feed(spark, d, "playoff_brackets"))

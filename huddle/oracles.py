@@ -66,6 +66,8 @@ SQL_FILES = {
     "owner_history": OPERATORS / "owner_history.sql",
     "acquisition_value": OPERATORS / "acquisition_value.sql",
     "bracket_paths": OPERATORS / "bracket_paths.sql",
+    "schedule_swaps": OPERATORS / "schedule_swaps.sql",
+    "ranking_gaps": PLANS / "ranking_gaps.sql",
 }
 
 
