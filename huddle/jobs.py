@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from huddle.config import DEFAULT_WEIGHTS, LEAGUE, LYR, LYWR, WEEK, YEAR, RankingWeights, dataset_root
 from huddle.functions import series
-from huddle.operators import analytics, flatten, forecast, history, lineup, models, optimal, outcomes, playoffs, schedules, seasons
+from huddle.operators import analytics, flatten, forecast, history, lineup, models, odds, optimal, outcomes, playoffs, schedules, seasons
 from huddle.operators.pulls import latest_pull_per_week as _latest_pull_per_week
 from huddle.plans import power_ranks as gold
 from huddle.plans import gaps, reports
@@ -393,6 +393,11 @@ def title_odds(spark: SparkSession, d: str) -> DataFrame:
     return playoffs.title_odds(_feed(spark, d, "playoff_brackets"), _feed(spark, d, "leagues"), _gold(spark, d))
 
 
+def playoff_odds(spark: SparkSession, d: str) -> DataFrame:
+    """Each roster's chance to reach the playoffs after every regular-season week."""
+    return odds.playoff_odds(_feed(spark, d, "matchups"), _feed(spark, d, "leagues"), _gold(spark, d))
+
+
 def owner_history(spark: SparkSession, d: str) -> DataFrame:
     """All-time record of every owner across the linked seasons of a league."""
     return seasons.owner_history(_feed(spark, d, "leagues"), _feed(spark, d, "rosters"), _feed(spark, d, "matchups"),
