@@ -186,12 +186,15 @@ def _sequences(shards: DataFrame, frequent: np.ndarray) -> DataFrame:
                 codes = np.frombuffer(codes.as_py(), np.int64)
                 bit = codes % BITMAP_BITS
                 codes = np.where(frequent[bit >> 3] >> (bit & 7) & 1, codes, 0)
-                tokens = np.append(codes[tokens], np.zeros(LONGEST - 1, np.int64))
+                known, places = np.unique(np.append(codes, 0), return_inverse=True)  # no word stays first
+                tokens = np.append(places.astype(np.int32)[tokens], np.zeros(LONGEST - 1, np.int32))
                 sequences = np.lib.stride_tricks.sliding_window_view(tokens, LONGEST)[:own.as_py()]
                 sequences = sequences[(sequences[:, 0] > 0) & (sequences[:, 1] > 0)]
                 sequences = sequences * np.logical_and.accumulate(sequences > 0, axis=1)
-                built = CountTransducer.build(sequences)
-                sample = built.rows[np.linspace(0, len(built.rows) - 1, SAMPLES).astype(int)] if len(built.rows) else built.rows
+                built = CountTransducer.of_places(known, sequences)
+                del tokens, sequences
+                drawn = np.linspace(0, len(built.places) - 1, SAMPLES if len(built.places) else 0).astype(int)
+                sample = built.codes[built.places[drawn]]
                 yield pa.RecordBatch.from_arrays([pa.array([built.to_bytes()], pa.binary()), pa.array([sample.tolist()], pa.list_(pa.list_(pa.int64())))],
                                                  ["automaton", "sample"])
 
@@ -202,7 +205,7 @@ def _sequences(shards: DataFrame, frequent: np.ndarray) -> DataFrame:
 def _count_ranges(automata: DataFrame, splitters: list[list[int]], least: int) -> DataFrame:
     """Columns (codes, f) of all sequences counted ``least`` times or more."""
     def parts_of(automata):
-        parts = [(i, p.to_bytes()) for i, p in enumerate(CountTransducer.union(automata).cut(splitters)) if len(p.rows)]
+        parts = [(i, p.to_bytes()) for i, p in enumerate(CountTransducer.union(automata).cut(splitters)) if len(p.weights)]
         return pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["range", "part"])
 
     def cut(batches):
@@ -211,7 +214,7 @@ def _count_ranges(automata: DataFrame, splitters: list[list[int]], least: int) -
         for batch in batches:
             for automaton in batch.column(0):
                 waiting.append(CountTransducer.from_bytes(automaton.as_py()))
-                size += len(waiting[-1].rows)
+                size += len(waiting[-1].weights)
                 if size >= RANGE_WORDS:
                     yield parts_of(waiting)
                     waiting, size = [], 0
@@ -227,11 +230,8 @@ def _count_ranges(automata: DataFrame, splitters: list[list[int]], least: int) -
             counted = CountTransducer.union(parts)
             edges = splitters[max(i - 1, 0):i + 1]
             for depth in range(2, LONGEST + 1):
-                codes, f = counted.prefixes(depth)
-                found = f >= least
-                for edge in edges:
-                    found |= (codes == edge[:depth]).all(1)
-                found &= codes[:, -1] > 0
+                codes, f = counted.prefixes(depth, least, edges)
+                found = codes[:, -1] > 0
                 yield pa.RecordBatch.from_arrays([pa.array(codes[found].tolist(), pa.list_(pa.int64())), pa.array(f[found])], ["codes", "f"])
 
     parts = automata.select("automaton").mapInArrow(cut, "range int, part binary").repartitionById(len(splitters) + 1, F.col("range"))

@@ -1,6 +1,7 @@
 """Collocations against a plain count of all phrases."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -81,3 +82,14 @@ def test_automata_keep_their_counts():
     assert dict(zip(map(tuple, twice.rows.tolist()), twice.weights.tolist())) == {k: 2 * v for k, v in counts.items()}
     states, sums = built.prefixes(2)
     assert dict(zip(map(tuple, states.tolist()), sums.tolist())) == Counter(tuple(r[:2]) for r in rows.tolist())
+
+
+def test_uniting_automata_takes_little_memory():
+    rng = np.random.default_rng(2)
+    parts = [CountTransducer.build(rng.integers(1, 1 << 62, 5000)[rng.integers(0, 5000, (100_000, 5))]) for _ in range(2)]
+    tracemalloc.start()
+    united = CountTransducer.union(parts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(united.weights) == 200_000
+    assert peak < 100 * len(united.weights)
