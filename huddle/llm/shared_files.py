@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from huddle.config import storage_root
+from huddle.config import file_system, storage_root
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -15,12 +15,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def _open(path: str):
-    from pyarrow import fs
-
-    return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
-
-
 @contextmanager
 def create(folder: str, prefix: str, suffix: str):
     """A new file for one task attempt: yields (its path, a stream to write).
@@ -29,7 +23,7 @@ def create(folder: str, prefix: str, suffix: str):
     readers learn the names from the index of the attempts that succeeded.
     """
     path = f"{folder}/{prefix}-{uuid.uuid4().hex}{suffix}"
-    system, local = _open(path)
+    system, local = file_system(path)
     system.create_dir(local.rsplit("/", 1)[0], recursive=True)
     with system.open_output_stream(local, compression=None) as stream:
         yield path, stream
@@ -37,5 +31,5 @@ def create(folder: str, prefix: str, suffix: str):
 
 def open_file(path: str):
     """The file for reading at any position."""
-    system, local = _open(path)
+    system, local = file_system(path)
     return system.open_input_file(local)
