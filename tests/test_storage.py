@@ -65,3 +65,10 @@ def test_backfilled_weeks_reach_the_performances_once(spark, data_dir):
     stamps = [r[0] for r in copies.select("_ingested_ts").distinct().collect()]
     assert len(stamps) == filled.count()
     assert all(0 < (t - newest).total_seconds() <= len(stamps) for t in stamps)
+
+
+def test_rows_kept_aside_outlive_their_source(spark, scratch_dir):
+    spark.range(5).write.parquet(f"{scratch_dir}/numbers")
+    kept = tables.kept_aside(spark.read.parquet(f"{scratch_dir}/numbers"))
+    spark.range(9).write.mode("overwrite").parquet(f"{scratch_dir}/numbers")
+    assert sorted(r[0] for r in kept.collect()) == [0, 1, 2, 3, 4]
