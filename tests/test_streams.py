@@ -45,3 +45,12 @@ def test_silver_stream_equals_batch_transform(spark, data_dir, scratch_dir):
     expected = flatten.matchup_players(read_feed(spark, d, "matchups"))
     got = spark.read.parquet(f"{scratch_dir}/silver").select(*expected.columns)
     assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_small_landed_files_do_not_scatter_a_week(spark, scratch_dir):
+    rows = spark.range(400).selectExpr("cast(id as string) AS league_id", "2024 AS _year", "cast(id % 2 as int) AS _matchup_week")
+    rows.repartition(40).write.json(f"{scratch_dir}/landing")
+    ingest_stream(spark, f"{scratch_dir}/landing", rows.schema, f"{scratch_dir}/bronze", f"{scratch_dir}/cp", "json")
+    stored = spark.read.parquet(f"{scratch_dir}/bronze")
+    assert stored.count() == 400
+    assert len(stored.inputFiles()) == 2
