@@ -108,17 +108,18 @@ class CountTransducer:
         used = np.zeros(len(self.codes), bool)
         used[self.places] = True
         number = np.cumsum(used) - 1
-        arrays = [np.diff(self.codes[used], prepend=0)]
+        # At once in as few bytes as their largest number needs, so that little is held.
+        narrow = lambda a: a.astype(np.min_scalar_type(int(a.max(initial=0))))
+        arrays = [narrow(np.diff(self.codes[used], prepend=0))]
         above = np.zeros(len(self.places), bool)
         above[:1] = True
         for depth in range(1, self.places.shape[1] + 1):
             new = self.new_states(depth)
-            arrays += [number[self.places[new, depth - 1]], np.diff(np.append(np.flatnonzero(above[new]), new.sum()))]
+            arrays += [narrow(number[self.places[new, depth - 1]]), narrow(np.diff(np.append(np.flatnonzero(above[new]), new.sum())))]
             above = new
-        arrays.append(self.weights)
-        narrow = [a.astype(np.min_scalar_type(int(a.max(initial=0)))) for a in arrays]
-        head = json.dumps([[a.dtype.str, len(a)] for a in narrow]).encode()
-        data = b"".join([len(head).to_bytes(4, "little"), head, *(a.tobytes() for a in narrow)])
+        arrays.append(narrow(self.weights))
+        head = json.dumps([[a.dtype.str, len(a)] for a in arrays]).encode()
+        data = b"".join([len(head).to_bytes(4, "little"), head, *(a.tobytes() for a in arrays)])
         return len(data).to_bytes(8, "little") + pa.compress(data, CODEC, asbytes=True)
 
     @classmethod

@@ -6,13 +6,16 @@
    vocabularies tells which are frequent; a phrase with any other word is too rare. A bitmap
    of fixed size tells the shards which codes may be frequent ones. It may let others
    through, which costs work but changes no result.
-2. Every shard counts its sequences of up to five frequent words in an automaton
-   (``count_transducer``), which is cut into prefix ranges. Ranges are of equal size by a
-   sample, and may split after any word, so no common beginning falls to one task.
+2. Every shard counts its pairs of frequent words in an automaton (``count_transducer``),
+   which is cut into prefix ranges. Ranges are of equal size by a sample, and may split after
+   any word, so no common beginning falls to one task.
 3. One task per range takes the union of the shards' parts, summing weights. A prefix that
    reaches over the edge of a range is reported by both sides whatever its count there, and
    summed up afterwards.
-4. Each phrase is cut into two parts at every word, and composed with the counts: a join
+4. Sequences of three to five words are counted in the same way, but end at every pair that
+   is too rare, since no phrase with such a pair is frequent. Most sequences fall away, so far
+   less is held, stored and sent. A second bitmap tells the shards which pairs may be frequent.
+5. Each phrase is cut into two parts at every word, and composed with the counts: a join
    that gives both parts theirs.
 """
 
@@ -40,7 +43,8 @@ RANGE_WORDS = 2_000_000  # of the corpus for each prefix range
 SAMPLES = 50  # sequences of a shard that stand for it when ranges are drawn
 SAMPLED_SHARDS = 2_000
 TEXT_BYTES = 4 << 20  # split into words at once
-BITMAP_BITS = 1 << 26  # of the codes of frequent words
+WORDS_IN_ROW = 10_000  # of a vocabulary
+BITMAP_BITS = 1 << 26  # of the codes of frequent words, or pairs
 BITMAP_ROW = 1 << 15  # bits that Spark's bitmap functions put into one row
 RANKED_PARTS = 64  # of a language's phrases
 BREAK = b"\xff"  # no byte of UTF-8
@@ -114,11 +118,12 @@ class _Vocabulary:
         return pa.RecordBatch.from_pylist([{"own": own, "size": len(tokens), "tokens": pa.compress(places[tokens].tobytes(), CODEC, asbytes=True),
                                             "codes": np.array(self.codes)[used].tobytes()}], SHARD)
 
-    def row(self) -> pa.RecordBatch:
-        """All words with their counts, as a row."""
+    def rows(self) -> pa.RecordBatch:
+        """All words with their counts, as rows of bounded size."""
         columns = [pa.array(self.langs, pa.string()), pa.array(self.words, pa.binary()).cast(pa.string()), pa.array(np.array(self.codes)[1:]), pa.array(self.counts[1:])]
-        words = pa.ListArray.from_arrays(pa.array([0, len(self.words)], pa.int32()), pa.StructArray.from_arrays(columns, fields=list(WORD)))
-        return pa.RecordBatch.from_arrays([*(pa.nulls(1, t) for t in SHARD.types[:-1]), words], schema=SHARD)
+        starts = [*range(0, len(self.words), WORDS_IN_ROW), len(self.words)]
+        words = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.StructArray.from_arrays(columns, fields=list(WORD)))
+        return pa.RecordBatch.from_arrays([*(pa.nulls(len(words), t) for t in SHARD.types[:-1]), words], schema=SHARD)
 
 
 WORD = pa.struct({"lang": pa.string(), "word": pa.string(), "code": pa.int64(), "count": pa.int64()})
@@ -126,7 +131,7 @@ SHARD = pa.schema({"own": pa.int64(), "size": pa.int64(), "tokens": pa.binary(),
 
 
 def _store_shards(docs: DataFrame, folder: str, seed: int) -> DataFrame:
-    """Rows with the tokens of a shard, and after those of one vocabulary a row with its words."""
+    """Rows with the tokens of a shard, and after those of one vocabulary rows with its words."""
     code_of = partial(word_code, seed=seed)
 
     def run(batches):
@@ -140,13 +145,13 @@ def _store_shards(docs: DataFrame, folder: str, seed: int) -> DataFrame:
                             yield vocabulary.shard(parts, vocabulary.numbers(lang, words[at:at + LONGEST - 1]))
                             parts, size = [], 0
                             if len(vocabulary.words) >= VOCABULARY_WORDS:
-                                yield vocabulary.row()
+                                yield vocabulary.rows()
                                 vocabulary = _Vocabulary(code_of)
                         parts.append(vocabulary.numbers(lang, words[at:at + SHARD_WORDS]))
                         size += len(parts[-1])
         if size:
             yield vocabulary.shard(parts, np.empty(0, np.int32))
-            yield vocabulary.row()
+            yield vocabulary.rows()
 
     columns = "own long, size long, tokens binary, codes binary, words array<struct<lang string, word string, code long, count long>>"
     docs.mapInArrow(run, columns).write.parquet(folder)
@@ -177,22 +182,39 @@ def _bitmap(codes: DataFrame) -> np.ndarray:
     return found.reshape(-1)
 
 
-def _sequences(shards: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """One automaton per shard: all sequences of two to five frequent words, with codes for words."""
+def _pair_code(first, second):
+    """A number that stands for two words with these codes, as columns or arrays. Their order matters."""
+    return first % (1 << 56) * 31 + second % (1 << 56)
+
+
+def _may_have(bitmap: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    bit = codes % (8 * len(bitmap))
+    return (bitmap[bit >> 3] >> (bit & 7) & 1).astype(bool)
+
+
+def _sequences(shards: DataFrame, frequent: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
+    """One automaton per shard, with codes for words: all pairs of frequent words or, where
+    frequent ``pairs`` are known, all sequences of three to five words made of them."""
+    shortest, longest = (2, 2) if pairs is None else (3, LONGEST)
+
     def run(batches):
         for batch in batches:
             for size, own, tokens, codes in zip(*(batch.column(i) for i in range(4))):
                 tokens = np.frombuffer(pa.decompress(tokens.as_py(), size.as_py() * 4, CODEC, asbytes=True), np.int32)
                 codes = np.frombuffer(codes.as_py(), np.int64)
-                bit = codes % BITMAP_BITS
-                codes = np.where(frequent[bit >> 3] >> (bit & 7) & 1, codes, 0)
+                codes = np.where(_may_have(frequent, codes), codes, 0)
                 known, places = np.unique(np.append(codes, 0), return_inverse=True)  # no word stays first
-                tokens = np.append(places.astype(np.int32)[tokens], np.zeros(LONGEST - 1, np.int32))
-                sequences = np.lib.stride_tricks.sliding_window_view(tokens, LONGEST)[:own.as_py()]
-                sequences = sequences[(sequences[:, 0] > 0) & (sequences[:, 1] > 0)]
-                sequences = sequences * np.logical_and.accumulate(sequences > 0, axis=1)
+                tokens = np.append(places.astype(np.int32)[tokens], np.zeros(longest - 1, np.int32))
+                tied = (tokens[:-1] > 0) & (tokens[1:] > 0)  # each word to the next one
+                if pairs is not None:
+                    at = np.flatnonzero(tied)
+                    tied[at] = _may_have(pairs, _pair_code(known[tokens[at]], known[tokens[at + 1]]))
+                tied = np.lib.stride_tricks.sliding_window_view(tied, longest - 1)[:own.as_py()]
+                found = np.flatnonzero(tied[:, :shortest - 1].all(axis=1))
+                sequences = np.lib.stride_tricks.sliding_window_view(tokens, longest)[found]
+                sequences[:, 1:] *= np.logical_and.accumulate(tied[found], axis=1)
                 built = CountTransducer.of_places(known, sequences)
-                del tokens, sequences
+                del tokens, tied, found, sequences
                 drawn = np.linspace(0, len(built.places) - 1, SAMPLES if len(built.places) else 0).astype(int)
                 sample = built.codes[built.places[drawn]]
                 yield pa.RecordBatch.from_arrays([pa.array([built.to_bytes()], pa.binary()), pa.array([sample.tolist()], pa.list_(pa.list_(pa.int64())))],
@@ -202,8 +224,8 @@ def _sequences(shards: DataFrame, frequent: np.ndarray) -> DataFrame:
     return coded.mapInArrow(run, "automaton binary, sample array<array<long>>")
 
 
-def _count_ranges(automata: DataFrame, splitters: list[list[int]], least: int) -> DataFrame:
-    """Columns (codes, f) of all sequences counted ``least`` times or more."""
+def _count_ranges(automata: DataFrame, splitters: list[list[int]], least: int, lengths: range) -> DataFrame:
+    """Columns (codes, f) of all sequences of these lengths counted ``least`` times or more."""
     def parts_of(automata):
         parts = [(i, p.to_bytes()) for i, p in enumerate(CountTransducer.union(automata).cut(splitters)) if len(p.weights)]
         return pa.RecordBatch.from_arrays([pa.array([i for i, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())], ["range", "part"])
@@ -229,7 +251,7 @@ def _count_ranges(automata: DataFrame, splitters: list[list[int]], least: int) -
         for i, parts in of_range.items():
             counted = CountTransducer.union(parts)
             edges = splitters[max(i - 1, 0):i + 1]
-            for depth in range(2, LONGEST + 1):
+            for depth in lengths:
                 codes, f = counted.prefixes(depth, least, edges)
                 found = codes[:, -1] > 0
                 yield pa.RecordBatch.from_arrays([pa.array(codes[found].tolist(), pa.list_(pa.int64())), pa.array(f[found])], ["codes", "f"])
@@ -238,6 +260,21 @@ def _count_ranges(automata: DataFrame, splitters: list[list[int]], least: int) -
     return parts.mapInArrow(unite, "codes array<long>, f long").groupBy("codes").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
 
 
+def _count_sequences(shards: DataFrame, folder: str, least: int, frequent: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
+    """Columns (codes, f) of the sequences that ``_sequences`` finds, if counted ``least`` times or more."""
+    spark = shards.sparkSession
+    _sequences(shards, frequent, pairs).write.parquet(f"{folder}/automata")
+    automata = spark.read.parquet(f"{folder}/automata")
+    n_shards, total = shards.agg(F.count("tokens"), F.sum("own")).first()
+    drawn = automata.select("sample").sample(min(1.0, SAMPLED_SHARDS / max(n_shards, 1)), seed=1).collect()
+    sample = sorted(s for row in drawn for s in row[0])
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (total or 0) // RANGE_WORDS)
+    splitters = sorted({tuple(sample[i * len(sample) // ranges]) for i in range(1, ranges)}) if sample else []
+    lengths = range(2, 3) if pairs is None else range(3, LONGEST + 1)
+    _count_ranges(automata, [list(s) for s in splitters], least, lengths).write.parquet(f"{folder}/counted")
+    return spark.read.parquet(f"{folder}/counted")
+
+
 def _phrase(words: Column) -> Column:
     return F.array_join(words, " ")
 
@@ -250,22 +287,17 @@ def count_phrases(docs: DataFrame, least: int = 100, text_col: str = "text", lan
     A-Z in lower case. Null texts are empty, a null language is ``und``, and each of
     repeated rows counts.
     """
-    spark = docs.sparkSession
-    folder = new_folder(spark, "phrases")
+    folder = new_folder(docs.sparkSession, "phrases")
     texts = columns_of(docs, lang_col, text_col).toDF("lang", "text").select(F.coalesce("lang", F.lit("und")), "text")
     shards, counted = _count_words(texts, folder, least)
     frequent = counted.where(F.col("f") >= least)
 
-    _sequences(shards, _bitmap(frequent)).write.parquet(f"{folder}/automata")
-    automata = spark.read.parquet(f"{folder}/automata")
-    n_shards, total = shards.agg(F.count("tokens"), F.sum("own")).first()
-    drawn = automata.select("sample").sample(min(1.0, SAMPLED_SHARDS / max(n_shards, 1)), seed=1).collect()
-    sample = sorted(s for row in drawn for s in row[0])
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (total or 0) // RANGE_WORDS)
-    splitters = sorted({tuple(sample[i * len(sample) // ranges]) for i in range(1, ranges)}) if sample else []
-    _count_ranges(automata, [list(s) for s in splitters], least).write.parquet(f"{folder}/sequences")
+    words = _bitmap(frequent)
+    pairs = _count_sequences(shards, f"{folder}/pairs", least, words)
+    tied = _bitmap(pairs.select(_pair_code(F.col("codes")[0], F.col("codes")[1]).alias("code")))
+    sequences = pairs.union(_count_sequences(shards, f"{folder}/longer", least, words, tied))
 
-    longer = spark.read.parquet(f"{folder}/sequences").select("codes", "f", F.posexplode("codes").alias("pos", "code"))
+    longer = sequences.select("codes", "f", F.posexplode("codes").alias("pos", "code"))
     longer = (longer.join(frequent.drop("f"), "code").groupBy("codes")
               .agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("pos", "word")))["word"].alias("words"), F.first("f").alias("f")))
     found = longer.select("lang", "words", "f").union(frequent.select("lang", F.array("word"), "f"))

@@ -93,3 +93,22 @@ def test_uniting_automata_takes_little_memory():
     tracemalloc.stop()
     assert len(united.weights) == 200_000
     assert peak < 100 * len(united.weights)
+
+
+def test_long_sequences_of_rare_pairs_are_not_held(spark, monkeypatch):
+    kept = []
+    sequences = phrases._sequences
+
+    def watched(shards, frequent, pairs=None):
+        found = sequences(shards, frequent, pairs)
+        kept.append(sum(len(CountTransducer.from_bytes(bytes(r[0])).weights) for r in found.select("automaton").collect()))
+        return found
+
+    monkeypatch.setattr(phrases, "_sequences", watched)
+    # Forty frequent words in an order that hardly repeats, and one phrase that does.
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 40, 200)) + ". of one mind" for _ in range(20)]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").coalesce(1)
+    found = phrases.collocations(docs, least=20)
+    assert sorted(map(tuple, found.collect())) == plain([("en", t) for t in texts], 20, 2000)
+    assert kept[1] < 10 and kept[0] <= 40 * 40 + 2
