@@ -6,7 +6,7 @@ import os
 
 from huddle.sources.schemas import DDL
 from huddle.sources.tables import read_feed
-from huddle.streaming.ingest import ingest_stream, refine_stream
+from huddle.streaming.ingest import ingest_stream, refine_stream, start_ingest, stream_settings
 from huddle.operators import flatten
 from tests.helpers import assert_same_rows
 
@@ -54,3 +54,13 @@ def test_small_landed_files_do_not_scatter_a_week(spark, scratch_dir):
     stored = spark.read.parquet(f"{scratch_dir}/bronze")
     assert stored.count() == 400
     assert len(stored.inputFiles()) == 2
+
+
+def test_large_landed_files_are_written_without_a_shuffle(spark, scratch_dir):
+    rows = spark.range(400).selectExpr("cast(id as string) AS league_id", "2024 AS _year", "cast(id % 2 as int) AS _matchup_week")
+    rows.coalesce(1).write.parquet(f"{scratch_dir}/landing")
+    with stream_settings(spark):
+        query = start_ingest(spark, f"{scratch_dir}/landing", rows.schema, f"{scratch_dir}/bronze", f"{scratch_dir}/cp")
+        query.awaitTermination()
+    assert "Exchange" not in query._jsq.explainInternal(False)
+    assert spark.read.parquet(f"{scratch_dir}/bronze").count() == 400
