@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 from huddle.sources.schemas import DDL
 from huddle.sources.tables import read_feed
-from huddle.streaming.ingest import ingest_stream, refine_stream
+from huddle.streaming.ingest import ingest_stream, refine_stream, start_ingest
 from huddle.operators import flatten
 from tests.helpers import assert_same_rows
 
@@ -54,3 +55,19 @@ def test_small_landed_files_do_not_scatter_a_week(spark, scratch_dir):
     stored = spark.read.parquet(f"{scratch_dir}/bronze")
     assert stored.count() == 400
     assert len(stored.inputFiles()) == 2
+
+
+def test_many_shuffle_partitions_do_not_make_tasks_hold_their_rows(spark, scratch_dir, capsys):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.range(90).selectExpr("id", "2024 AS _year", "cast(id % 3 as int) AS _matchup_week").write.parquet(f"{scratch_dir}/landing")
+    spark.conf.set("spark.sql.shuffle.partitions", "600")
+    try:
+        query = start_ingest(spark, f"{scratch_dir}/landing", "id long, _year int, _matchup_week int", f"{scratch_dir}/bronze", f"{scratch_dir}/cp")
+        query.awaitTermination()
+        query.explain()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = re.findall(r"hashpartitioning\(.*?, (\d+)\)", capsys.readouterr().out)
+    assert partitions and all(int(n) <= 200 for n in partitions)
+    stored = spark.read.parquet(f"{scratch_dir}/bronze")
+    assert stored.count() == 90 and len(stored.inputFiles()) <= 3
